@@ -27,11 +27,29 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 def read_stream_table(spark: SparkSession, folder: str, name: str, schema,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
                       **options) -> DataFrame:
-    """Tail a table folder as a file stream with a declared schema."""
+    """Tail a table as a file stream with a declared schema.
+
+    A table stored as a folder is tailed directly; a table stored as a single
+    file is tailed through its parent folder, restricted to that file name.
+    """
     reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(table_path(folder, name, fmt))
+    path = table_path(folder, name, fmt)
+    if is_directory(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.{fmt}").load(folder)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
