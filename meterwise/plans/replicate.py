@@ -183,3 +183,23 @@ def replicate_usage(spark: SparkSession, tables_dir: str, page_size: int = 1000,
     replicate(spark, source, f"{base}/usage_replica", f"{base}/ingest_ledger", page_size, start,
               quarantine_path=f"{base}/quarantine")
     return read_replica(spark, f"{base}/usage_replica").drop("day_id")
+
+
+def loaded_since(source: DataFrame, since: str, keys=KEYS) -> DataFrame:
+    """A page of recently loaded rows: ``loaded_at >= since``, one per key."""
+    recent = source.filter(F.col("loaded_at") >= paging.cursor_value(since))
+    return dedup_page(recent, keys)
+
+
+def feed_bulk_load(spark: SparkSession, tables_dir: str, target: str | None = None,
+                   table: str = "feed_lines") -> DataFrame:
+    """Parse the raw feed, set bad lines aside, and bulk-write the good rows
+    to the source table at ``target`` (Parquet); read the loaded rows back.
+    Use ``sources.jdbc.bulk_write`` to load a database table instead."""
+    from ..operators import feed
+    use_utc(spark)
+    lines = read_table(spark, tables_dir, table)
+    base = target or f"{scratch_dir(spark, 'feed')}/interval_usage"
+    feed.feed_rejects(lines).write.mode("append").parquet(f"{base}_rejects")
+    feed.parse_feed(lines).write.mode("append").parquet(base)
+    return spark.read.parquet(base)
