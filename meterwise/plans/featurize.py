@@ -234,3 +234,124 @@ def window_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_dir(spark, "window-table")
     sinks.write_windows(windows, out, mode="append")
     return sinks.read_windows(spark, out)
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of the results above, over views named like the tables.
+# Timestamps are UTC instants; DuckDB counts Sunday as 0, Spark as 1.
+
+_POS = "({g} > 0 OR isnan({g}))"
+_GRID = "CAST(grid AS FLOAT)"
+
+INTERVAL_READINGS_SQL = f"""
+SELECT dataid, local_15min, {_GRID} AS grid FROM interval_usage
+WHERE dataid IS NOT NULL AND local_15min IS NOT NULL AND {_POS.format(g=_GRID)}"""
+
+_SENSOR_PARSED = """CASE
+  WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
+    THEN TRY_CAST(time AS TIMESTAMPTZ)
+  WHEN regexp_full_match(time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+    THEN TRY_CAST(time || '+00' AS TIMESTAMPTZ) END"""
+_NEXT_SLOT = "to_timestamp((floor(epoch({t}) / 900) + 1) * 900)"
+
+QUARTER_HOURS_SQL = f"""
+SELECT time AS time_text, parsed, {_NEXT_SLOT.format(t='parsed')} AS slot_end
+FROM (SELECT time, {_SENSOR_PARSED} AS parsed FROM sensor_samples)"""
+
+SENSOR_READINGS_SQL = f"""
+SELECT meter_id AS dataid, {_NEXT_SLOT.format(t='parsed')} AS local_15min, CAST(usage AS FLOAT) AS grid
+FROM (SELECT meter_id, usage, {_SENSOR_PARSED} AS parsed FROM sensor_samples)
+WHERE parsed IS NOT NULL AND {_POS.format(g='CAST(usage AS FLOAT)')}"""
+
+SITE_SENSOR_READINGS_SQL = f"""
+SELECT meter_id AS dataid, {_NEXT_SLOT.format(t='parsed')} AS local_15min, CAST(usage AS FLOAT) AS grid
+FROM (SELECT meter_id, usage, {_SENSOR_PARSED} AS parsed FROM sensor_samples
+      WHERE meter_id = 'ZB:5c1e09d27a3f4b86' AND meter_type = 'MAIN')
+WHERE parsed IS NOT NULL AND {_POS.format(g='CAST(usage AS FLOAT)')}"""
+
+_DECIMAL = """CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = 'NaN' THEN CAST('NaN' AS DOUBLE)
+  WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '[+-]?(\\d+(\\.\\d*)?|\\.\\d+)')
+  THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"""
+_EXPORT_TIME = """CASE
+  WHEN regexp_full_match(local_15min, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+    THEN TRY_CAST(local_15min || '+00' AS TIMESTAMPTZ)
+  WHEN regexp_full_match(local_15min, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z')
+    THEN TRY_CAST(local_15min AS TIMESTAMPTZ) END"""
+
+LEG_READINGS_SQL = f"""
+SELECT dataid, ts AS local_15min, CAST((l1 + l2) / 2 AS FLOAT) AS grid FROM (
+  SELECT dataid, {_EXPORT_TIME} AS ts, {_DECIMAL.format(c='grid_l1')} AS l1,
+         {_DECIMAL.format(c='grid_l2')} AS l2 FROM leg_usage)
+WHERE dataid IS NOT NULL AND ts IS NOT NULL AND {_POS.format(g='CAST((l1 + l2) / 2 AS FLOAT)')}"""
+
+LEG_QUARANTINE_SQL = f"""
+SELECT dataid, local_15min, grid_l1, grid_l2, reason FROM (
+  SELECT *, CASE WHEN ts IS NULL THEN 'bad_time' WHEN l1 IS NULL OR l2 IS NULL THEN 'bad_leg'
+            WHEN NOT {_POS.format(g='CAST((l1 + l2) / 2 AS FLOAT)')} THEN 'not_positive' END AS reason
+  FROM (SELECT *, {_EXPORT_TIME} AS ts, {_DECIMAL.format(c='grid_l1')} AS l1,
+               {_DECIMAL.format(c='grid_l2')} AS l2 FROM leg_usage))
+WHERE reason IS NOT NULL"""
+
+INTERVAL_QUARANTINE_SQL = f"""
+SELECT dataid, local_15min, grid, reason FROM (
+  SELECT *, CASE WHEN grid IS NULL THEN 'null_grid'
+            WHEN NOT {_POS.format(g=_GRID)} THEN 'not_positive' END AS reason FROM usage_replica)
+WHERE reason IS NOT NULL"""
+
+SENSOR_QUARANTINE_SQL = f"""
+SELECT meter_id, time, usage, reason FROM (
+  SELECT *, CASE WHEN time IS NULL THEN 'null_time' WHEN parsed IS NULL THEN 'bad_time'
+            WHEN usage IS NULL THEN 'null_usage'
+            WHEN NOT {_POS.format(g='CAST(usage AS FLOAT)')} THEN 'not_positive' END AS reason
+  FROM (SELECT *, {_SENSOR_PARSED} AS parsed FROM sensor_samples))
+WHERE reason IS NOT NULL"""
+
+
+def _slot_totals_sql(readings_sql: str) -> str:
+    return (f"SELECT dataid, local_15min, total FROM (SELECT dataid, local_15min, "
+            f"CAST(SUM(CAST(grid AS DOUBLE)) AS FLOAT) AS total FROM ({readings_sql}) "
+            f"GROUP BY dataid, local_15min) WHERE total > 0 AND NOT isnan(total)")
+
+
+INTERVAL_SLOT_TOTALS_SQL = _slot_totals_sql(INTERVAL_READINGS_SQL)
+SENSOR_SLOT_TOTALS_SQL = _slot_totals_sql(SENSOR_READINGS_SQL)
+
+_UTC = "(local_15min AT TIME ZONE 'UTC')"
+
+CALENDAR_FEATURES_SQL = f"""
+SELECT dataid, local_15min, CAST(dayofmonth({_UTC}) AS INTEGER) AS dayofmonth,
+       CAST(dayofweek({_UTC}) + 1 AS INTEGER) AS dayofweek,
+       CAST(dayofyear({_UTC}) AS INTEGER) AS dayofyear, CAST(month({_UTC}) AS INTEGER) AS month,
+       CAST(weekofyear({_UTC}) AS INTEGER) AS weekofyear
+FROM ({INTERVAL_SLOT_TOTALS_SQL})"""
+
+HOLIDAY_CALENDAR_SQL = """
+SELECT DISTINCT CAST(TRY_CAST(day_id AS DATE) AS DATE) AS day_id FROM holiday_days
+WHERE regexp_full_match(day_id, '\\d{4}-\\d{2}-\\d{2}') AND TRY_CAST(day_id AS DATE) IS NOT NULL"""
+
+HOLIDAY_FLAG_SQL = f"""
+SELECT dataid, local_15min,
+       CASE WHEN CAST({_UTC} AS DATE) IN (SELECT day_id FROM ({HOLIDAY_CALENDAR_SQL})) THEN 1 ELSE 0 END
+         AS is_holiday
+FROM ({SENSOR_SLOT_TOTALS_SQL})"""
+
+METADATA_DEDUP_SQL = """
+SELECT dataid, city, state FROM (
+  SELECT dataid, city, state, ROW_NUMBER() OVER (PARTITION BY dataid
+    ORDER BY city ASC NULLS FIRST, state ASC NULLS FIRST) AS rn FROM meter_sites) WHERE rn = 1"""
+
+LOCATION_LOOKUP_SQL = f"""
+SELECT m.dataid, CASE WHEN d.dataid IS NULL THEN 'UA' ELSE d.city END AS city,
+       CASE WHEN d.dataid IS NULL THEN 'UA' ELSE d.state END AS state
+FROM (SELECT DISTINCT dataid FROM interval_usage WHERE dataid IS NOT NULL) m
+LEFT JOIN ({METADATA_DEDUP_SQL}) d ON m.dataid = d.dataid"""
+
+WINDOW_COVERAGE_SQL = f"""
+SELECT dataid, COUNT(*) AS slots, GREATEST(COUNT(*) - 95, 0) AS windows,
+       MIN(local_15min) AS first_slot, MAX(local_15min) AS last_slot,
+       CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS gaps
+FROM (SELECT dataid, local_15min,
+        CASE WHEN epoch_us(local_15min) - LAG(epoch_us(local_15min)) OVER (PARTITION BY dataid
+             ORDER BY local_15min) <> 900000000 THEN 1 ELSE 0 END AS gap
+      FROM ({INTERVAL_SLOT_TOTALS_SQL}))
+GROUP BY dataid"""

@@ -203,3 +203,96 @@ def feed_bulk_load(spark: SparkSession, tables_dir: str, target: str | None = No
     feed.feed_rejects(lines).write.mode("append").parquet(f"{base}_rejects")
     feed.parse_feed(lines).write.mode("append").parquet(base)
     return spark.read.parquet(base)
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of the results above, over views named like the tables.
+
+_TIEBREAK = ("dataid ASC NULLS FIRST, loaded_at ASC NULLS FIRST, grid ASC NULLS FIRST, "
+             "grid_l1 ASC NULLS FIRST, grid_l2 ASC NULLS FIRST")
+_SIX = "dataid, local_15min, loaded_at, grid, grid_l1, grid_l2"
+
+PAGE_EARLIEST_SQL = f"""
+SELECT {_SIX} FROM interval_usage WHERE local_15min IS NOT NULL
+ORDER BY local_15min ASC, {_TIEBREAK} LIMIT 1000"""
+
+PAGE_LATEST_SQL = f"""
+SELECT {_SIX} FROM interval_usage WHERE local_15min IS NOT NULL
+ORDER BY local_15min DESC, {_TIEBREAK} LIMIT 1000"""
+
+PAGE_FROM_CURSOR_SQL = f"""
+SELECT {_SIX} FROM interval_usage WHERE local_15min >= TIMESTAMPTZ '2023-07-15 12:00:00+00'
+ORDER BY local_15min ASC, {_TIEBREAK} LIMIT 1000"""
+
+
+def _page_end_sql(cursor: str) -> str:
+    return (f"SELECT MAX(local_15min) AS h FROM (SELECT local_15min FROM interval_usage "
+            f"WHERE dataid IS NOT NULL AND local_15min > TIMESTAMPTZ '{cursor}+00' "
+            f"ORDER BY local_15min, dataid LIMIT 1000)")
+
+
+TIE_SAFE_PAGE_SQL = f"""
+SELECT {_SIX} FROM interval_usage, ({_page_end_sql('2023-07-15 12:00:00')}) e
+WHERE dataid IS NOT NULL AND local_15min >= TIMESTAMPTZ '2023-07-15 12:00:00+00'
+  AND local_15min <= e.h"""
+
+_LEDGER_TS = "TRY_CAST({c} || '+00' AS TIMESTAMPTZ)"
+
+RESUME_POINT_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ingest_ledger),
+     top AS (SELECT MAX(batchId) AS b FROM l)
+SELECT COALESCE((SELECT b FROM top), 0) AS last_batch_id,
+       COALESCE((SELECT endingOffset FROM l WHERE batchId = (SELECT b FROM top)
+                 ORDER BY {_LEDGER_TS.format(c='endingOffset')} DESC NULLS LAST LIMIT 1),
+                'earliest') AS resume_offset"""
+
+LEDGER_AUDIT_SQL = f"""
+SELECT batchId AS batch_id,
+       MAX(CASE WHEN regexp_full_match(startingOffset, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
+           THEN {_LEDGER_TS.format(c='startingOffset')} END) AS starting_offset,
+       MAX(CASE WHEN regexp_full_match(endingOffset, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?')
+           THEN {_LEDGER_TS.format(c='endingOffset')} END) AS ending_offset,
+       MAX(count) AS rows_loaded, COUNT(*) AS times_recorded
+FROM ingest_ledger GROUP BY batchId"""
+
+KEY_VALIDATION_SQL = """
+SELECT 'null_key' AS kind, dataid, local_15min, CAST(1 AS BIGINT) AS n_rows FROM interval_usage
+WHERE dataid IS NULL OR local_15min IS NULL
+UNION ALL
+SELECT 'repeated_key', dataid, local_15min, COUNT(*) FROM interval_usage
+WHERE dataid IS NOT NULL AND local_15min IS NOT NULL GROUP BY dataid, local_15min HAVING COUNT(*) >= 2"""
+
+_LATEST = """ROW_NUMBER() OVER (PARTITION BY dataid, local_15min ORDER BY loaded_at DESC NULLS LAST,
+    grid DESC NULLS LAST, grid_l1 DESC NULLS LAST, grid_l2 DESC NULLS LAST)"""
+
+LATEST_PER_KEY_SQL = f"""
+SELECT {_SIX} FROM (SELECT *, {_LATEST} AS rn FROM interval_usage
+  WHERE dataid IS NOT NULL AND local_15min IS NOT NULL) WHERE rn = 1"""
+
+FIRST_WRITE_SQL = f"""
+SELECT {_SIX}, CAST(local_15min AT TIME ZONE 'UTC' AS DATE) AS day_id FROM (
+  SELECT *, {_LATEST} AS rn FROM ({TIE_SAFE_PAGE_SQL})) WHERE rn = 1"""
+
+PAGE_STEP_SQL = """
+WITH e AS (SELECT MAX(local_15min) AS h FROM (SELECT local_15min FROM interval_usage
+             WHERE dataid IS NOT NULL AND local_15min > TIMESTAMPTZ '2023-07-01 00:00:00+00'
+             ORDER BY local_15min, dataid LIMIT 1000)),
+     p AS (SELECT COUNT(*) AS n FROM interval_usage, e WHERE dataid IS NOT NULL
+             AND local_15min >= TIMESTAMPTZ '2023-07-01 00:00:00+00' AND local_15min <= e.h)
+SELECT CAST(1 AS BIGINT) AS batchId, '2023-07-01 00:00:00.0' AS startingOffset,
+       strftime(e.h AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || '.' ||
+       COALESCE(NULLIF(regexp_replace(lpad(CAST(microsecond(e.h) % 1000000 AS VARCHAR), 6, '0'), '0+$', ''), ''), '0')
+         AS endingOffset,
+       p.n AS count
+FROM e, p WHERE e.h IS NOT NULL"""
+
+FEED_ROWS_SQL = """
+WITH t AS (SELECT line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS s FROM feed_lines),
+     m AS (SELECT line_no,
+             regexp_extract(s, '^\\(''([^''"]+)'', *''([^'']*)'', *(-?\\d+(?:\\.\\d+)?)\\)$', 1) AS id,
+             regexp_extract(s, '^\\(''([^''"]+)'', *''([^'']*)'', *(-?\\d+(?:\\.\\d+)?)\\)$', 2) AS ts,
+             regexp_extract(s, '^\\(''([^''"]+)'', *''([^'']*)'', *(-?\\d+(?:\\.\\d+)?)\\)$', 3) AS v
+           FROM t WHERE regexp_full_match(s, '\\(''([^''"]+)'', *''([^'']*)'', *(-?\\d+(?:\\.\\d+)?)\\)'))
+SELECT line_no, id AS data_id, TRY_CAST(ts || '+00' AS TIMESTAMPTZ) AS local_15min, CAST(v AS DOUBLE) AS grid
+FROM m WHERE regexp_full_match(ts, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+  AND TRY_CAST(ts || '+00' AS TIMESTAMPTZ) IS NOT NULL"""

@@ -167,3 +167,39 @@ def appliance_energy_estimation(spark: SparkSession, tables_dir: str, model: byt
     sensor = score_windows(_sensor_windows(spark, tables_dir), model, loader, "sensor")
     return (interval.withColumn("profile", F.lit("interval"))
             .unionByName(sensor.withColumn("profile", F.lit("sensor"))))
+
+
+# --------------------------------------------------------------------------
+# DuckDB statements of the window-independent parts of scoring, over views
+# named like the tables.  Which meters have a latest window, and its start,
+# depend only on slot totals; prediction values depend on the placeholder
+# weather and are checked against the model instead.
+
+_REPLICA_SLOTS_SQL = """
+SELECT dataid, local_15min FROM (
+  SELECT dataid, local_15min, CAST(SUM(CAST(CAST(grid AS FLOAT) AS DOUBLE)) AS FLOAT) AS total
+  FROM usage_replica WHERE dataid IS NOT NULL AND local_15min IS NOT NULL
+    AND (CAST(grid AS FLOAT) > 0 OR isnan(CAST(grid AS FLOAT)))
+  GROUP BY dataid, local_15min) WHERE total > 0 AND NOT isnan(total)"""
+
+LATEST_WINDOW_STARTS_SQL = f"""
+SELECT dataid, local_15min AS window_start FROM (
+  SELECT dataid, local_15min, ROW_NUMBER() OVER (PARTITION BY dataid ORDER BY local_15min DESC) AS rn
+  FROM ({_REPLICA_SLOTS_SQL})) WHERE rn = 96"""
+
+_NAMES = """(VALUES (0, 'air_condition'), (1, 'dishwasher'), (2, 'dryer'), (3, 'ev'), (4, 'furnace'),
+  (5, 'oven'), (6, 'pool_pump'), (7, 'refrigerator'), (8, 'washer'), (9, 'water_heater')) AS a(appliance_id, appliance_name)"""
+
+_CELLS = f"""
+SELECT w.dataid, w.window_start, CAST(t.timestep AS INTEGER) AS timestep,
+       CAST(a.appliance_id AS INTEGER) AS appliance_id, a.appliance_name
+FROM ({LATEST_WINDOW_STARTS_SQL}) w, range(96) AS t(timestep), {_NAMES}"""
+
+APPLIANCE_NAMES_SQL = f"SELECT dataid, timestep, appliance_id, appliance_name FROM ({_CELLS})"
+
+REPORTED_APPLIANCES_SQL = (f"SELECT dataid, timestep, appliance_name FROM ({_CELLS}) "
+                           f"WHERE appliance_name <> 'pool_pump'")
+
+PREDICTION_TIMES_SQL = f"""
+SELECT dataid, window_start, timestep, appliance_id,
+       to_timestamp(floor(epoch(window_start)) + 900 * timestep) AS time FROM ({_CELLS})"""
