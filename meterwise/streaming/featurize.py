@@ -112,3 +112,10 @@ def featurize_sensor_stream(spark: SparkSession, tables_dir: str, out: str | Non
     prof = resolve_profile("sensor")
     out = out or scratch_dir(spark, "sensor-window-stream")
     return featurize_stream_to(spark, tables_dir, sensor_reading_stream(spark, tables_dir), out, prof)
+
+
+# DuckDB statement of the tailed replica readings, over views named like the tables.
+REPLICA_READINGS_SQL = """
+SELECT dataid, local_15min, CAST(grid AS FLOAT) AS grid FROM usage_replica
+WHERE dataid IS NOT NULL AND local_15min IS NOT NULL
+  AND (CAST(grid AS FLOAT) > 0 OR isnan(CAST(grid AS FLOAT)))"""
