@@ -54,6 +54,11 @@ def ledger_row(spark: SparkSession, batch_id: int, starting: str, ending: str, c
 
 
 def append(spark: SparkSession, path: str, batch_id: int, starting: str, ending: str, count: int) -> DataFrame:
-    row = ledger_row(spark, batch_id, starting, ending, count)
-    row.coalesce(1).write.mode("append").parquet(path)
-    return row
+    return append_rows(spark, path, [(batch_id, starting, ending, count)])
+
+
+def append_rows(spark: SparkSession, path: str, rows) -> DataFrame:
+    """Append ledger rows ``(batchId, startingOffset, endingOffset, count)``."""
+    df = spark.createDataFrame([(int(b), s, e, int(c)) for b, s, e, c in rows], LEDGER)
+    df.coalesce(1).write.mode("append").parquet(path)
+    return df

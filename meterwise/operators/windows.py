@@ -31,6 +31,18 @@ def _location(rows: DataFrame) -> list[str]:
     return [c for c in ("city", "state") if c in rows.columns]
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Hash-partition slot rows by meter into the session's shuffle width.
+
+    Windows multiply the data by ``size``, but the slot rows that are
+    shuffled are small, so adaptive execution would otherwise coalesce the
+    window stage into very few tasks.  An explicit partition count is kept,
+    and the window reuses this partitioning (no second exchange).
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "dataid")
+
+
 def _by_meter():
     return Window.partitionBy("dataid").orderBy("local_15min")
 
@@ -43,7 +55,7 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
     differ by exactly one slot (900 seconds) are kept.
     """
     ahead = _by_meter().rowsBetween(0, size - 1)
-    out = rows.withColumn("feature_vector", F.collect_list(_vector()).over(ahead))
+    out = _spread(rows).withColumn("feature_vector", F.collect_list(_vector()).over(ahead))
     if require_contiguous:
         step = F.unix_micros("local_15min") - F.lag(F.unix_micros("local_15min")).over(_by_meter())
         out = out.withColumn("_gap", (step != SLOT_SECONDS * 1_000_000).cast("int"))

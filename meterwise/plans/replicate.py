@@ -20,6 +20,9 @@ The source is any DataFrame: a Parquet table, or a database table read with
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,21 +67,109 @@ def _first_page(source: DataFrame, cursor: str, page_size: int, keys, offset):
     return paging.page_between(source, lower, end, keys, offset), end
 
 
+def resume(spark: SparkSession, ledger_path: str, start: str = led.EARLIEST):
+    """(cursor text, next batch id) from the ledger, or the configured start."""
+    point = led.resume_point(led.read_ledger(spark, ledger_path), start).first()
+    return point["resume_offset"], point["last_batch_id"] + 1
+
+
+def load_page(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
+              cursor: str, batch_id: int, page_size: int = 1000, keys=KEYS,
+              offset: str = OFFSET, new_keys_path: str | None = None):
+    """Load the page after ``cursor`` as batch ``batch_id``: snapshot, upsert,
+    then append its ledger row.  Returns ``(ending offset text, count)``, or
+    None when nothing follows the cursor (nothing is written then)."""
+    page, end = _first_page(source, cursor, page_size, keys, offset)
+    if page is None:
+        return None
+    snap = _snapshot(spark, page)
+    count = snap.count()
+    upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
+           page_rows=count)
+    led.append(spark, ledger_path, batch_id, cursor, end, count)
+    return end, count
+
+
+def _offset_text_of(micros: int) -> str:
+    secs, frac = divmod(int(micros), 1_000_000)
+    base = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=secs)).strftime("%Y-%m-%d %H:%M:%S")
+    return f"{base}.{(f'{frac:06d}'.rstrip('0') or '0')}"
+
+
+def plan_pages(source: DataFrame, cursor: str, page_size: int, pages: int, keys=KEYS,
+               offset: str = OFFSET) -> list[str]:
+    """Ending offsets (text) of up to ``pages`` consecutive tie-safe pages.
+
+    One top-n read of at most ``pages * page_size`` offsets after the cursor
+    (a bounded list) decides every page end: page k ends at the offset of
+    the ``page_size``-th row strictly after the previous end.
+    """
+    lower = None if cursor == led.EARLIEST else cursor
+    rows = kops.non_null_keys(source.select(*keys), keys)
+    if lower is not None:
+        rows = rows.filter(F.col(offset) > paging.cursor_value(lower))
+    order = [F.col(offset).asc()] + [F.col(k).asc() for k in keys if k != offset]
+    limit = pages * page_size
+    micros = [r[0] for r in rows.orderBy(*order).limit(limit)
+              .select(F.unix_micros(offset)).collect()]
+    complete = len(micros) < limit
+    ends, i = [], 0
+    while i < len(micros) and len(ends) < pages:
+        j = i + page_size - 1
+        if j >= len(micros):
+            if not complete:
+                break
+            j = len(micros) - 1
+        ends.append(micros[j])
+        i = bisect.bisect_right(micros, micros[j], lo=j)
+    return [_offset_text_of(m) for m in ends]
+
+
+def load_pages(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
+               cursor: str, batch_id: int, page_size: int = 1000, pages_per_commit: int = 1,
+               keys=KEYS, offset: str = OFFSET, new_keys_path: str | None = None):
+    """Load up to ``pages_per_commit`` consecutive pages after ``cursor`` with
+    one snapshot and one upsert, then append one ledger row per page.
+
+    Upserting the pages together equals upserting them one after another: a
+    key held by two pages is a row at their shared boundary offset, which both
+    pages read in full.  Returns the ledger rows as tuples (empty when
+    nothing follows the cursor)."""
+    if cursor == led.LATEST or pages_per_commit <= 1:
+        done = load_page(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
+                         keys, offset, new_keys_path)
+        return [] if done is None else [(batch_id, cursor, done[0], done[1])]
+    ends = plan_pages(source, cursor, page_size, pages_per_commit, keys, offset)
+    if not ends:
+        return []
+    lower = None if cursor == led.EARLIEST else cursor
+    snap = _snapshot(spark, paging.page_between(source, lower, ends[-1], keys, offset))
+    starts = [cursor] + ends[:-1]
+    ts = F.col(offset)
+    counts = snap.agg(*[
+        F.count(F.when(((ts >= paging.cursor_value(a)) if a != led.EARLIEST else F.lit(True))
+                       & (ts <= paging.cursor_value(b)), 1)).alias(f"c{i}")
+        for i, (a, b) in enumerate(zip(starts, ends))]).first()
+    total = snap.count()
+    upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
+           page_rows=total)
+    rows = [(batch_id + i, a, b, int(counts[f"c{i}"])) for i, (a, b) in enumerate(zip(starts, ends))]
+    led.append_rows(spark, ledger_path, rows)
+    return rows
+
+
 def replicate_step(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
                    page_size: int = 1000, start: str = led.EARLIEST, keys=KEYS,
                    offset: str = OFFSET, new_keys_path: str | None = None):
     """Load one page after the ledger's resume point.  Returns the ledger
     row written, or None on an idle poll (nothing is written then)."""
     use_utc(spark)
-    point = led.resume_point(led.read_ledger(spark, ledger_path), start).first()
-    cursor, batch_id = point["resume_offset"], point["last_batch_id"] + 1
-    page, end = _first_page(source, cursor, page_size, keys, offset)
-    if page is None:
+    cursor, batch_id = resume(spark, ledger_path, start)
+    done = load_page(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
+                     keys, offset, new_keys_path)
+    if done is None:
         return None
-    snap = _snapshot(spark, page)
-    count = snap.count()
-    upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path)
-    return led.append(spark, ledger_path, batch_id, cursor, end, count)
+    return led.ledger_row(spark, batch_id, cursor, done[0], done[1])
 
 
 def quarantine_null_keys(spark: SparkSession, source: DataFrame, path: str, keys=KEYS) -> None:
@@ -89,17 +180,27 @@ def quarantine_null_keys(spark: SparkSession, source: DataFrame, path: str, keys
 def replicate(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
               page_size: int = 1000, start: str = led.EARLIEST, keys=KEYS, offset: str = OFFSET,
               max_pages: int | None = None, quarantine_path: str | None = None,
-              new_keys_path: str | None = None) -> int:
-    """Drain the source into the replica; returns the number of pages loaded."""
+              new_keys_path: str | None = None, pages_per_commit: int = 1) -> int:
+    """Drain the source into the replica; returns the number of pages loaded.
+
+    The cursor is read from the ledger once, at the start, and then carried
+    from page to page; this job is the ledger's only writer.  With
+    ``pages_per_commit`` above 1, consecutive pages share one snapshot and
+    one upsert (a group commit), which cuts the fixed cost per page when a
+    replica catches up; each page still gets its own ledger row, appended
+    after the upsert that loaded it."""
+    use_utc(spark)
     if quarantine_path is not None:
         quarantine_null_keys(spark, source, quarantine_path, keys)
+    cursor, batch_id = resume(spark, ledger_path, start)
     pages = 0
     while max_pages is None or pages < max_pages:
-        row = replicate_step(spark, source, replica_path, ledger_path, page_size, start,
-                             keys, offset, new_keys_path)
-        if row is None:
+        group = pages_per_commit if max_pages is None else min(pages_per_commit, max_pages - pages)
+        rows = load_pages(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
+                          group, keys, offset, new_keys_path)
+        if not rows:
             break
-        pages += 1
+        cursor, batch_id, pages = rows[-1][2], batch_id + len(rows), pages + len(rows)
     return pages
 
 
@@ -176,12 +277,12 @@ def replicate_page_step(spark: SparkSession, tables_dir: str, cursor: str = "202
 
 
 def replicate_usage(spark: SparkSession, tables_dir: str, page_size: int = 1000,
-                    start: str = led.EARLIEST) -> DataFrame:
+                    start: str = led.EARLIEST, pages_per_commit: int = 16) -> DataFrame:
     """Drain the source into a new replica, page by page; read it back."""
     source = _source(spark, tables_dir)
     base = scratch_dir(spark, "replicate")
     replicate(spark, source, f"{base}/usage_replica", f"{base}/ingest_ledger", page_size, start,
-              quarantine_path=f"{base}/quarantine")
+              quarantine_path=f"{base}/quarantine", pages_per_commit=pages_per_commit)
     return read_replica(spark, f"{base}/usage_replica").drop("day_id")
 
 

@@ -25,7 +25,7 @@ from ..sources import sinks
 from ..sources.dimensions import read_holidays, read_metadata
 from ..sources.lake import read_stream_table
 from ..sources.schemas import REPLICA, SENSOR_SAMPLE
-from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, nest_features, window_state_function
+from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, explode_windows, window_state_function
 
 
 def interval_reading_stream(spark: SparkSession, tables_dir: str, table: str = "usage_replica",
@@ -57,8 +57,7 @@ def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame
     windows = rows.groupBy("dataid").applyInPandasWithState(
         window_state_function(late=late), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    nested = windows.select("dataid", "local_15min", "sliding_window",
-                            nest_features().alias("feature_vector"))
+    nested = explode_windows(windows)
     located = enrich.attach_location(nested, enrich.metadata_dedup(metadata))
     return located.select(*WINDOW_COLUMNS)
 

@@ -59,16 +59,20 @@ def test_latest_per_key_ordering(spark):
     assert len([k for k in got if k[0] is None or k[1] is None]) == 0
 
 
-@pytest.mark.parametrize("page_size", [1, 7, 50, 10_000])
-def test_drain_equals_latest_per_key_for_any_page_size(spark, page_size):
+@pytest.mark.parametrize("page_size,group", [(1, 1), (7, 1), (7, 3), (50, 4), (10_000, 2)])
+def test_drain_equals_latest_per_key_for_any_page_size(spark, page_size, group):
     src = source(spark)
     d = fresh()
-    pages = rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=page_size)
+    pages = rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=page_size, pages_per_commit=group)
     assert same(read_replica(spark, f"{d}/r"), expected(src))
     ledger = led.read_ledger(spark, f"{d}/l").orderBy("batchId").collect()
     assert [r.batchId for r in ledger] == list(range(1, pages + 1))
     assert ledger[0].startingOffset == "earliest"
     assert all(a.endingOffset == b.startingOffset for a, b in zip(ledger, ledger[1:]))
+    if group > 1:
+        single = fresh()
+        rp.replicate(spark, src, f"{single}/r", f"{single}/l", page_size=page_size)
+        assert sorted(led.read_ledger(spark, f"{single}/l").collect()) == sorted(ledger)
     # An idle poll writes nothing.
     assert rp.replicate_step(spark, src, f"{d}/r", f"{d}/l", page_size) is None
     assert led.read_ledger(spark, f"{d}/l").count() == pages
