@@ -23,6 +23,7 @@ from ..session import scratch_dir, use_utc
 from ..sources import sinks
 from ..sources.dimensions import read_holidays, read_metadata
 from ..sources.lake import read_table
+from ..sources.schemas import SENSOR_SAMPLE
 
 WINDOW_COLUMNS = win.WINDOW_COLUMNS
 
@@ -82,6 +83,12 @@ def featurize(spark: SparkSession, source: DataFrame, layout: str, holidays: Dat
 # Jobs over a lake folder
 
 
+def read_sensor_samples(spark: SparkSession, tables_dir: str, table: str = "sensor_samples") -> DataFrame:
+    """Sensor samples with the declared schema (``meter_id, meter_type, time,
+    usage``); times stay text until parsed."""
+    return read_table(spark, tables_dir, table, schema=SENSOR_SAMPLE)
+
+
 def _dims(spark, tables_dir):
     return read_holidays(spark, tables_dir), read_metadata(spark, tables_dir)
 
@@ -100,7 +107,7 @@ def leg_readings(spark: SparkSession, tables_dir: str, table: str = "leg_usage")
 def sensor_readings(spark: SparkSession, tables_dir: str, table: str = "sensor_samples",
                     meter_ids=None, meter_types=None) -> DataFrame:
     use_utc(spark)
-    return rd.sensor_readings(read_table(spark, tables_dir, table), meter_ids, meter_types)
+    return rd.sensor_readings(read_sensor_samples(spark, tables_dir, table), meter_ids, meter_types)
 
 
 def site_sensor_readings(spark: SparkSession, tables_dir: str,
@@ -111,7 +118,7 @@ def site_sensor_readings(spark: SparkSession, tables_dir: str,
 
 def quarter_hours(spark: SparkSession, tables_dir: str, table: str = "sensor_samples") -> DataFrame:
     use_utc(spark)
-    return rd.quarter_hours(read_table(spark, tables_dir, table))
+    return rd.quarter_hours(read_sensor_samples(spark, tables_dir, table))
 
 
 def interval_quarantine(spark: SparkSession, tables_dir: str, table: str = "usage_replica") -> DataFrame:
@@ -126,7 +133,7 @@ def leg_quarantine(spark: SparkSession, tables_dir: str, table: str = "leg_usage
 
 def sensor_quarantine(spark: SparkSession, tables_dir: str, table: str = "sensor_samples") -> DataFrame:
     use_utc(spark)
-    return rd.sensor_quarantine(read_table(spark, tables_dir, table))
+    return rd.sensor_quarantine(read_sensor_samples(spark, tables_dir, table))
 
 
 def interval_slot_totals(spark: SparkSession, tables_dir: str, table: str = "interval_usage") -> DataFrame:
@@ -175,8 +182,9 @@ def interval_feature_rows(spark: SparkSession, tables_dir: str, table: str = "in
 def _windows_job(spark, tables_dir, table, layout, profile, which) -> DataFrame:
     use_utc(spark)
     holidays, metadata = _dims(spark, tables_dir)
-    readings = readings_for(read_table(spark, tables_dir, table), layout)
-    return windows_from_readings(readings, holidays, metadata, profile, which)
+    source = (read_sensor_samples(spark, tables_dir, table) if layout == "sensor"
+              else read_table(spark, tables_dir, table))
+    return windows_from_readings(readings_for(source, layout), holidays, metadata, profile, which)
 
 
 def interval_sliding_windows(spark: SparkSession, tables_dir: str, table: str = "interval_usage") -> DataFrame:
@@ -205,7 +213,9 @@ def _featurize_to_folder(spark, tables_dir, table, layout, profile, out=None) ->
     use_utc(spark)
     holidays, metadata = _dims(spark, tables_dir)
     out = out or scratch_dir(spark, f"windows-{prof.name}")
-    featurize(spark, read_table(spark, tables_dir, table), layout, holidays, metadata, out, prof)
+    source = (read_sensor_samples(spark, tables_dir, table) if layout == "sensor"
+              else read_table(spark, tables_dir, table))
+    featurize(spark, source, layout, holidays, metadata, out, prof)
     return sinks.read_windows(spark, out)
 
 
@@ -225,6 +235,32 @@ def featurize_sensor_batch(spark: SparkSession, tables_dir: str, out: str | None
     return _featurize_to_folder(spark, tables_dir, table, "sensor", "sensor", out)
 
 
+def meter_quality_report(spark: SparkSession, tables_dir: str, table: str = "usage_replica") -> DataFrame:
+    """Per meter: rows read, readings kept, rows set aside by reason, NaN
+    readings, and the slots, windows and gaps featurization will see.
+
+    One aggregation over the rows (reasons are column expressions, not a
+    second scan) joined by meter with the slot coverage."""
+    use_utc(spark)
+    raw = read_table(spark, tables_dir, table)
+    grid = rd.grid_expression(raw.columns)
+    rows = raw.filter(F.col("dataid").isNotNull() & F.col("local_15min").isNotNull())
+    g32 = grid.cast("float")
+    counts = rows.groupBy("dataid").agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(g32 > 0, 1)).alias("kept"),
+        F.count(F.when(grid.isNull(), 1)).alias("null_grid"),
+        F.count(F.when(grid.isNotNull() & ~(g32 > 0), 1)).alias("not_positive"),
+        F.count(F.when(F.isnan(g32), 1)).alias("nan_readings"))
+    coverage = win.window_coverage(slot_totals(rd.interval_readings(raw)))
+    out = counts.join(coverage, "dataid", "left")
+    return out.select("dataid", "rows", "kept", "null_grid", "not_positive", "nan_readings",
+                      F.coalesce("slots", F.lit(0)).cast("long").alias("slots"),
+                      F.coalesce("windows", F.lit(0)).cast("long").alias("windows"),
+                      F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
+                      "first_slot", "last_slot")
+
+
 def window_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the latest interval windows to a fresh window table, read them back."""
     use_utc(spark)
@@ -355,3 +391,27 @@ FROM (SELECT dataid, local_15min,
              ORDER BY local_15min) <> 900000000 THEN 1 ELSE 0 END AS gap
       FROM ({INTERVAL_SLOT_TOTALS_SQL}))
 GROUP BY dataid"""
+
+METER_QUALITY_SQL = f"""
+WITH r AS (SELECT dataid, local_15min, grid, CAST(grid AS FLOAT) AS g FROM usage_replica
+           WHERE dataid IS NOT NULL AND local_15min IS NOT NULL),
+     c AS (SELECT dataid, COUNT(*) AS rows,
+                  COUNT(CASE WHEN g > 0 OR isnan(g) THEN 1 END) AS kept,
+                  COUNT(CASE WHEN grid IS NULL THEN 1 END) AS null_grid,
+                  COUNT(CASE WHEN grid IS NOT NULL AND NOT (g > 0 OR isnan(g)) THEN 1 END) AS not_positive,
+                  COUNT(CASE WHEN isnan(g) THEN 1 END) AS nan_readings
+           FROM r GROUP BY dataid),
+     s AS (SELECT dataid, local_15min FROM (
+             SELECT dataid, local_15min, CAST(SUM(CAST(g AS DOUBLE)) AS FLOAT) AS total FROM r
+             WHERE g > 0 OR isnan(g) GROUP BY dataid, local_15min) WHERE total > 0 AND NOT isnan(total)),
+     v AS (SELECT dataid, COUNT(*) AS slots, GREATEST(COUNT(*) - 95, 0) AS windows,
+                  CAST(COALESCE(SUM(gap), 0) AS BIGINT) AS gaps,
+                  MIN(local_15min) AS first_slot, MAX(local_15min) AS last_slot
+           FROM (SELECT dataid, local_15min,
+                   CASE WHEN epoch_us(local_15min) - LAG(epoch_us(local_15min)) OVER (
+                     PARTITION BY dataid ORDER BY local_15min) <> 900000000 THEN 1 ELSE 0 END AS gap
+                 FROM s) GROUP BY dataid)
+SELECT c.dataid, rows, kept, null_grid, not_positive, nan_readings,
+       COALESCE(slots, 0) AS slots, COALESCE(windows, 0) AS windows, COALESCE(gaps, 0) AS gaps,
+       first_slot, last_slot
+FROM c LEFT JOIN v ON c.dataid = v.dataid"""

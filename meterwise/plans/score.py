@@ -70,7 +70,7 @@ def _replica_windows(spark, tables_dir, which="latest", table="usage_replica"):
 
 def _sensor_windows(spark, tables_dir, which="latest", table="sensor_samples"):
     use_utc(spark)
-    readings = rd.sensor_readings(read_table(spark, tables_dir, table))
+    readings = rd.sensor_readings(fz.read_sensor_samples(spark, tables_dir, table))
     return fz.windows_from_readings(readings, read_holidays(spark, tables_dir),
                                     read_metadata(spark, tables_dir), "sensor", which)
 
@@ -117,6 +117,16 @@ def appliance_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.usage_rows(model_inference(spark, tables_dir), "interval")
 
 
+def appliance_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated energy per meter, UTC day and appliance, summed over the
+    quarter hours of each meter's latest window (one estimate per quarter
+    hour, so nothing is counted twice).  A NaN estimate makes its day NaN."""
+    usage = appliance_usage(spark, tables_dir)
+    return (usage.groupBy("dataid", F.to_date("time").alias("day_id"), "appliance_name")
+            .agg(F.sum("usage").alias("usage"), F.count("*").alias("quarter_hours"),
+                 F.first("city").alias("city"), F.first("state").alias("state")))
+
+
 def appliance_usage_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage rows of every sliding window, each carrying its window start."""
     windows = _replica_windows(spark, tables_dir, which="all")
