@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterwise.operators import keys as kops
 from meterwise.operators import ledger as led
