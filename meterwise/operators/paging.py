@@ -8,22 +8,30 @@ n rows per partition), so no full sort of the source is needed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import offset_text, parse_offset_text
+from ..functions.timefmt import offset_text
 from .keys import non_null_keys
 
 OFFSET = "local_15min"
 KEYS = ("dataid", "local_15min")
 
 
+_CURSOR = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$")
+
+
 def cursor_value(cursor):
-    """A cursor as a timestamp column: offset text ``yyyy-MM-dd HH:mm:ss[.S]``
-    in UTC.  Text that does not parse fails rather than reading everything."""
+    """A cursor as a timestamp literal: offset text ``yyyy-MM-dd HH:mm:ss[.S]``
+    in UTC.  Text that does not parse fails at once rather than reading
+    everything.  The literal folds to a constant, so comparisons with the
+    offset column are pushed into the Parquet or database scan."""
     text = str(cursor)
-    return F.coalesce(parse_offset_text(F.lit(text)),
-                      F.raise_error(F.lit(f"unusable cursor {text!r}")).cast("timestamp"))
+    if not _CURSOR.match(text):
+        raise ValueError(f"unusable cursor {text!r}; expected yyyy-MM-dd HH:mm:ss[.S]")
+    return F.lit(text + "Z").cast("timestamp")
 
 
 def _tiebreak(df: DataFrame, offset: str):

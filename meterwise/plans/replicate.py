@@ -277,7 +277,7 @@ def replicate_page_step(spark: SparkSession, tables_dir: str, cursor: str = "202
 
 
 def replicate_usage(spark: SparkSession, tables_dir: str, page_size: int = 1000,
-                    start: str = led.EARLIEST, pages_per_commit: int = 16) -> DataFrame:
+                    start: str = led.EARLIEST, pages_per_commit: int = 64) -> DataFrame:
     """Drain the source into a new replica, page by page; read it back."""
     source = _source(spark, tables_dir)
     base = scratch_dir(spark, "replicate")
