@@ -1,12 +1,11 @@
 """Continuous replication on a processing-time trigger.
 
 A ``rate-micro-batch`` stream emits one tick per trigger interval; each
-tick runs one replication step in ``foreachBatch``: resume from the ledger,
-load the next page (upsert, then ledger append) or, on an idle poll, write
-nothing.  Because every step resumes from the ledger, the query can be
-stopped and restarted at any trigger without changing the final replica, and
-a page replayed after a crash between upsert and ledger append leaves the
-replica unchanged.
+tick runs one replication step in ``foreachBatch``: load the next page
+(upsert, then ledger append) or, on an idle poll, write nothing.  A started
+query resumes from the ledger, so it can be stopped and restarted at any
+trigger without changing the final replica, and a page replayed after a
+crash between upsert and ledger append leaves the replica unchanged.
 """
 
 from __future__ import annotations
@@ -24,17 +23,29 @@ from ..sources.lake import read_table
 
 def start_continuous(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
                      checkpoint: str, page_size: int = 1000, interval_ms: int = 1000,
-                     start: str = led.EARLIEST, keys=KEYS, on_step=None):
-    """Start polling; returns the ``StreamingQuery``.  ``on_step(row)`` is
-    called after each tick with the ledger row written, or None when idle."""
+                     start: str = led.EARLIEST, keys=KEYS, on_step=None, pages_per_tick: int = 1):
+    """Start polling; returns the ``StreamingQuery``.  ``on_step(rows)`` is
+    called after each tick with the ledger rows written (empty when idle).
+
+    ``pages_per_tick`` above 1 lets a replica that fell behind catch up with
+    one group commit per tick; each page still gets its own ledger row."""
     use_utc(spark)
     ticks = (spark.readStream.format("rate-micro-batch")
              .option("rowsPerBatch", 1).option("numPartitions", 1).load())
 
+    # The resume point is read from the ledger when the query (re)starts and
+    # then carried from tick to tick; the query is the ledger's only writer.
+    position = {}
+
     def step(_tick: DataFrame, _epoch: int) -> None:
-        row = rp.replicate_step(spark, source, replica_path, ledger_path, page_size, start, keys)
+        if not position:
+            position["cursor"], position["batch"] = rp.resume(spark, ledger_path, start)
+        rows = rp.load_pages(spark, source, replica_path, ledger_path, position["cursor"],
+                             position["batch"], page_size, pages_per_tick, keys)
+        if rows:
+            position["cursor"], position["batch"] = rows[-1][2], rows[-1][0] + 1
         if on_step is not None:
-            on_step(row)
+            on_step(rows)
 
     return (ticks.writeStream.foreachBatch(step)
             .trigger(processingTime=f"{int(interval_ms)} milliseconds")
@@ -51,8 +62,8 @@ def continuous_replicate(spark: SparkSession, tables_dir: str, page_size: int =
     idle = {"n": 0}
     done = threading.Event()
 
-    def on_step(row):
-        idle["n"] = idle["n"] + 1 if row is None else 0
+    def on_step(rows):
+        idle["n"] = 0 if rows else idle["n"] + 1
         if idle["n"] >= idle_polls:
             done.set()
 

@@ -167,3 +167,28 @@ def test_reconcile_bounds_and_missing_replica(spark):
     assert [(r.source_rows, r.source_meters, r.replica_rows, r.row_diff) for r in out] == [(3, 2, 0, -3)]
     assert rec.totals(src, replica, None, None).first().difference == -4
     assert rec.replica_only_days(replica, src).count() == 2
+
+
+def test_continuous_stop_restart_gives_same_replica(spark):
+    import threading
+
+    from meterwise.streaming import replicate as sr
+    src = source(spark)
+    d = fresh()
+    first = threading.Event()
+
+    def stop_after_two(rows):
+        if len(led.read_ledger(spark, f"{d}/l").collect()) >= 2:
+            first.set()
+    q = sr.start_continuous(spark, src, f"{d}/r", f"{d}/l", f"{d}/ck", page_size=30,
+                            interval_ms=200, on_step=stop_after_two)
+    first.wait(120)
+    q.stop()
+    idle = threading.Event()
+    q = sr.start_continuous(spark, src, f"{d}/r", f"{d}/l", f"{d}/ck", page_size=30,
+                            interval_ms=200, on_step=lambda rows: rows or idle.set())
+    idle.wait(300)
+    q.stop()
+    assert same(read_replica(spark, f"{d}/r"), expected(src))
+    ids = sorted(r.batchId for r in led.read_ledger(spark, f"{d}/l").collect())
+    assert ids == list(range(1, len(ids) + 1))
