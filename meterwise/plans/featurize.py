@@ -415,3 +415,16 @@ SELECT c.dataid, rows, kept, null_grid, not_positive, nan_readings,
        COALESCE(slots, 0) AS slots, COALESCE(windows, 0) AS windows, COALESCE(gaps, 0) AS gaps,
        first_slot, last_slot
 FROM c LEFT JOIN v ON c.dataid = v.dataid"""
+
+# The feature rows without the two placeholder weather columns, which are
+# hashes Spark computes and SQL does not restate.
+FEATURE_ROWS_FIXED_SQL = f"""
+WITH s AS ({INTERVAL_SLOT_TOTALS_SQL}),
+     h AS ({HOLIDAY_CALENDAR_SQL}),
+     l AS ({LOCATION_LOOKUP_SQL})
+SELECT s.dataid, s.local_15min, l.city, l.state,
+       CAST(dayofmonth({_UTC}) AS FLOAT) AS dayofmonth, CAST(dayofweek({_UTC}) + 1 AS FLOAT) AS dayofweek,
+       CAST(dayofyear({_UTC}) AS FLOAT) AS dayofyear,
+       CAST(CASE WHEN CAST({_UTC} AS DATE) IN (SELECT day_id FROM h) THEN 1 ELSE 0 END AS FLOAT) AS is_holiday,
+       CAST(month({_UTC}) AS FLOAT) AS month, total, CAST(weekofyear({_UTC}) AS FLOAT) AS weekofyear
+FROM s JOIN l ON s.dataid = l.dataid"""
