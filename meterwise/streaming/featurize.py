@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampType
 
 from ..functions.calendar import calendar_columns
 from ..functions.weather import weather_columns
@@ -46,6 +47,40 @@ def sensor_reading_stream(spark: SparkSession, tables_dir: str, table: str = "se
     return rd.sensor_readings(raw, meter_ids, meter_types)
 
 
+def partial_slot_sums(rows: DataFrame) -> DataFrame:
+    """Pre-aggregate readings into one row per meter and slot within each
+    input partition (a stateless, map-side step): ``grid`` becomes the
+    partial sum in double, NaN if any reading was NaN.  A meter that sends
+    many samples per slot, or most of a micro-batch, reaches the per-meter
+    state as at most one row per slot and partition."""
+    others = [f for f in FEATURES if f != "total"]
+    names = ["dataid", "local_15min", "grid", *others]
+    schema = StructType([StructField("dataid", StringType()),
+                         StructField("local_15min", TimestampType()),
+                         StructField("grid", DoubleType()),
+                         *[StructField(f, FloatType()) for f in others]])
+
+    def combine(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        if table.num_rows == 0:
+            return
+        table = table.set_column(table.schema.get_field_index("grid"), "grid",
+                                 pc.cast(table["grid"], pa.float64()))
+        agg = table.group_by(["dataid", "local_15min"]).aggregate(
+            [("grid", "sum")] + [(f, "min") for f in others])
+        out = pa.table({"dataid": agg["dataid"], "local_15min": agg["local_15min"],
+                        "grid": agg["grid_sum"], **{f: agg[f"{f}_min"] for f in others}})
+        yield from out.select(names).to_batches()
+
+    return rows.mapInArrow(combine, schema)
+
+
 def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame,
                    profile="interval", late: str = "append") -> DataFrame:
     """Every full 96-slot window per meter from a stream of clean readings."""
@@ -54,7 +89,7 @@ def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame
     derived = {**calendar_columns(), **weather_columns(prof), "is_holiday": F.col("is_holiday")}
     rows = flagged.select("dataid", "local_15min", "grid",
                           *[derived[f].cast("float").alias(f) for f in FEATURES if f != "total"])
-    windows = rows.groupBy("dataid").applyInPandasWithState(
+    windows = partial_slot_sums(rows).groupBy("dataid").applyInPandasWithState(
         window_state_function(late=late), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     nested = explode_windows(windows)

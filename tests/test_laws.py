@@ -97,3 +97,14 @@ def test_interval_quarantine_law(spark):
     d = tables_dir("odd")
     total = read_table(spark, d, "usage_replica").count()
     assert fz.interval_quarantine(spark, d).count() + stream_interval_readings(spark, d).count() == total
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stream_windows_equal_batch_windows(spark, folder):
+    from meterwise.streaming import featurize as sf
+    d = tables_dir(folder)
+    pairs = [(sf.featurize_sensor_stream(spark, d), fz.sensor_sliding_windows(spark, d)),
+             (sf.featurize_interval_stream(spark, d),
+              fz._windows_job(spark, d, "usage_replica", "interval", "interval", "all"))]
+    for stream, batch in pairs:
+        assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
