@@ -82,14 +82,24 @@ def partial_slot_sums(rows: DataFrame) -> DataFrame:
 
 
 def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame,
-                   profile="interval", late: str = "append") -> DataFrame:
-    """Every full 96-slot window per meter from a stream of clean readings."""
+                   profile="interval", late: str = "append",
+                   pre_aggregate: bool | None = None) -> DataFrame:
+    """Every full 96-slot window per meter from a stream of clean readings.
+
+    ``pre_aggregate`` sums readings per slot inside each input partition
+    before the per-meter state; by default it is on for the sensor profile,
+    whose meters send many samples per slot, and off for interval meters,
+    which send about one."""
     prof = resolve_profile(profile)
+    if pre_aggregate is None:
+        pre_aggregate = prof.name == "sensor"
     flagged = enrich.holiday_flag(readings, holidays)
     derived = {**calendar_columns(), **weather_columns(prof), "is_holiday": F.col("is_holiday")}
     rows = flagged.select("dataid", "local_15min", "grid",
                           *[derived[f].cast("float").alias(f) for f in FEATURES if f != "total"])
-    windows = partial_slot_sums(rows).groupBy("dataid").applyInPandasWithState(
+    if pre_aggregate:
+        rows = partial_slot_sums(rows)
+    windows = rows.groupBy("dataid").applyInPandasWithState(
         window_state_function(late=late), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     nested = explode_windows(windows)
