@@ -104,25 +104,27 @@ def create_replica(page: DataFrame, path: str, keys=KEYS) -> None:
 
 
 def upsert(spark: SparkSession, page: DataFrame, path: str, keys=KEYS,
-           new_keys_path: str | None = None, page_rows: int | None = None) -> dict:
+           new_keys_path: str | None = None, page_rows: int | None = None,
+           days: list | None = None) -> dict:
     """Upsert a page (one row per key) into the replica at ``path``.
 
     Creates the replica on first write.  With ``new_keys_path``, keys that
     are neither in the replica nor already in that side table are appended
     to it first, so streams can tail inserts without seeing corrections and
     a replayed page adds nothing twice.  ``page_rows``, when the caller
-    knows the page's row count, enables the broadcast merge for small pages.
-    Returns the touched days.
+    knows the page's row count, enables the broadcast merge for small pages;
+    ``days``, when known, lists the UTC days the page touches.  Returns the
+    touched days.
     """
     keys = list(keys)
     page = with_partition(non_null_keys(page, keys))
     exists = table_exists(spark, path)
     if new_keys_path is not None:
-        append_new_keys(spark, page, path if exists else None, new_keys_path, keys)
+        append_new_keys(spark, page, path if exists else None, new_keys_path, keys, days)
     if not exists:
         create_replica(page, path, keys)
         return {"created": True, "days": None}
-    days = _touched_days(page)
+    days = _touched_days(page) if days is None else days
     if not days:
         return {"created": False, "days": []}
     small = page_rows is not None and page_rows <= BROADCAST_PAGE_ROWS
@@ -148,11 +150,11 @@ def new_keys(page: DataFrame, replica: DataFrame | None, side: DataFrame | None,
 
 
 def append_new_keys(spark: SparkSession, page: DataFrame, replica_path: str | None,
-                    side_path: str, keys=KEYS) -> None:
+                    side_path: str, keys=KEYS, days: list | None = None) -> None:
     page = with_partition(page)
     replica = None
     if replica_path is not None:
-        replica = read_days(spark, replica_path, _touched_days(page))
+        replica = read_days(spark, replica_path, _touched_days(page) if days is None else days)
     side = spark.read.parquet(side_path) if table_exists(spark, side_path) else None
     fresh = new_keys(page.drop(PARTITION), replica, side, keys)
     fresh.write.mode("append").parquet(side_path)

@@ -1,6 +1,6 @@
 """Replicate a source reading table into a keyed lake replica, page by page.
 
-Each step resumes from the ledger, reads the next page as one snapshot,
+A run resumes from the ledger, then reads each page as one snapshot,
 upserts it by key into the day-partitioned replica and only then appends the
 page's ledger row.  Delivery is at least once: a step that fails after the
 upsert but before the ledger append is replayed from the same cursor, and
@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefmt import offset_text
+from ..functions.timefmt import offset_text, utc_date
 from ..operators import keys as kops
 from ..operators import ledger as led
 from ..operators import paging
@@ -83,9 +83,11 @@ def load_page(spark: SparkSession, source: DataFrame, replica_path: str, ledger_
     if page is None:
         return None
     snap = _snapshot(spark, page)
-    count = snap.count()
+    stats = snap.agg(F.count("*").alias("n"),
+                     F.collect_set(utc_date(F.col(offset))).alias("days")).first()
+    count = int(stats["n"])
     upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
-           page_rows=count)
+           page_rows=count, days=list(stats["days"]))
     led.append(spark, ledger_path, batch_id, cursor, end, count)
     return end, count
 
@@ -149,10 +151,10 @@ def load_pages(spark: SparkSession, source: DataFrame, replica_path: str, ledger
     counts = snap.agg(*[
         F.count(F.when(((ts >= paging.cursor_value(a)) if a != led.EARLIEST else F.lit(True))
                        & (ts <= paging.cursor_value(b)), 1)).alias(f"c{i}")
-        for i, (a, b) in enumerate(zip(starts, ends))]).first()
-    total = snap.count()
+        for i, (a, b) in enumerate(zip(starts, ends))],
+        F.count("*").alias("n"), F.collect_set(utc_date(ts)).alias("days")).first()
     upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
-           page_rows=total)
+           page_rows=int(counts["n"]), days=list(counts["days"]))
     rows = [(batch_id + i, a, b, int(counts[f"c{i}"])) for i, (a, b) in enumerate(zip(starts, ends))]
     led.append_rows(spark, ledger_path, rows)
     return rows
