@@ -134,3 +134,14 @@ def meter_day_differences(source: DataFrame, replica: DataFrame) -> DataFrame:
                    F.coalesce("source_keys", F.lit(0)).cast("long").alias("source_keys"),
                    F.coalesce("replica_keys", F.lit(0)).cast("long").alias("replica_keys"))
     return out.filter(F.col("source_keys") != F.col("replica_keys"))
+
+
+def repair_plan(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """Per UTC day, the keys a repair would insert (missing from the
+    replica), update (changed) and leave alone although the source lacks
+    them (extra), so repairs can be scheduled day by day."""
+    diff = key_differences(source, replica)
+    return (diff.groupBy(utc_date("local_15min").alias("day_id"))
+            .agg(F.count(F.when(F.col("status") == "missing", 1)).alias("keys_to_insert"),
+                 F.count(F.when(F.col("status") == "changed", 1)).alias("keys_to_update"),
+                 F.count(F.when(F.col("status") == "extra", 1)).alias("extra_keys")))
