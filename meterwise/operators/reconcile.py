@@ -145,3 +145,14 @@ def repair_plan(source: DataFrame, replica: DataFrame) -> DataFrame:
             .agg(F.count(F.when(F.col("status") == "missing", 1)).alias("keys_to_insert"),
                  F.count(F.when(F.col("status") == "changed", 1)).alias("keys_to_update"),
                  F.count(F.when(F.col("status") == "extra", 1)).alias("extra_keys")))
+
+
+def freshness(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """Per meter, the newest reading time in the source and in the replica
+    and how many hours the replica lags (null where a side has no rows)."""
+    def newest(df, name):
+        return (df.select(*KEY).filter(F.col("dataid").isNotNull())
+                .groupBy("dataid").agg(F.max("local_15min").alias(name)))
+    j = newest(source, "source_latest").join(newest(replica, "replica_latest"), "dataid", "full_outer")
+    lag = (F.unix_micros("source_latest") - F.unix_micros("replica_latest")) / F.lit(3_600_000_000.0)
+    return j.select("dataid", "source_latest", "replica_latest", lag.alias("lag_hours"))

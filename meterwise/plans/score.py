@@ -127,6 +127,16 @@ def appliance_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.first("city").alias("city"), F.first("state").alias("state")))
 
 
+def appliance_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and appliance, estimated energy over meters' latest windows
+    and its share of the city's total (meters without metadata report 'UA')."""
+    from pyspark.sql import Window
+    usage = appliance_usage(spark, tables_dir)
+    per = usage.groupBy("city", "appliance_name").agg(F.sum("usage").alias("usage"))
+    city_total = F.sum("usage").over(Window.partitionBy("city"))
+    return per.withColumn("share", F.col("usage") / city_total)
+
+
 def appliance_usage_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usage rows of every sliding window, each carrying its window start."""
     windows = _replica_windows(spark, tables_dir, which="all")

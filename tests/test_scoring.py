@@ -122,3 +122,24 @@ def test_daily_usage_matches_brute_force(spark):
     for k, (u, q) in got.items():
         assert q == n[k]
         assert (math.isnan(u) and math.isnan(want[k])) or abs(u - want[k]) <= 1e-9 * max(1.0, abs(u))
+
+
+def test_city_shares_match_brute_force(spark):
+    import os
+    from collections import defaultdict
+
+    from meterwise.plans import score as plans
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    usage = defaultdict(float)
+    for r in plans.appliance_usage(spark, d).collect():
+        usage[(r.city, r.appliance_name)] += r.usage
+    totals = defaultdict(float)
+    for (city, _), u in usage.items():
+        totals[city] += u
+    got = {(r.city, r.appliance_name): r for r in plans.appliance_share_by_city(spark, d).collect()}
+    assert set(got) == set(usage)
+    for k, r in got.items():
+        assert math.isclose(r.usage, usage[k], rel_tol=1e-9)
+        assert math.isclose(r.share, usage[k] / totals[k[0]], rel_tol=1e-9)
+    for city in totals:
+        assert math.isclose(sum(r.share for k, r in got.items() if k[0] == city), 1.0, rel_tol=1e-9)
