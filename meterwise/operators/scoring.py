@@ -33,7 +33,7 @@ def scorable(windows: DataFrame, timesteps: int = WINDOW_SLOTS, n_features: int
                           & F.forall(fv, lambda r: F.size(r) == n_features))
 
 
-def _predict_batches(model_bc, loader, timesteps, n_features, n_out, in_schema_names):
+def _predict_batches(model_bc, loader, timesteps, n_features, n_out, keep):
     def run(batches):
         import numpy as np
         import pyarrow as pa
@@ -62,27 +62,30 @@ def _predict_batches(model_bc, loader, timesteps, n_features, n_out, in_schema_n
                 pa.array(np.arange(0, n * t_out * a_out + 1, a_out, dtype=np.int32)), flat)
             outer = pa.ListArray.from_arrays(
                 pa.array(np.arange(0, n * t_out + 1, t_out, dtype=np.int32)), inner)
-            cols = [batch.column(i) for i in range(batch.num_columns)] + [outer]
-            yield pa.RecordBatch.from_arrays(cols, names=list(in_schema_names) + [PREDICTIONS])
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [outer]
+            yield pa.RecordBatch.from_arrays(cols, names=list(keep) + [PREDICTIONS])
     return run
 
 
 def add_predictions(windows: DataFrame, model: bytes, loader, timesteps: int = WINDOW_SLOTS,
-                    n_appliances: int = len(APPLIANCES), partitions: int | None = None) -> DataFrame:
+                    n_appliances: int = len(APPLIANCES), partitions: int | None = None,
+                    keep_features: bool = True) -> DataFrame:
     """Add ``appliance_predictions`` (``timesteps`` x ``n_appliances`` floats).
 
     The model bytes are broadcast once; ``partitions`` spreads the windows
     over that many tasks first, since Spark cannot see the cost of inference.
     Windows of the wrong shape must be filtered out first (``scorable``);
-    a model output of the wrong shape fails the job.
+    a model output of the wrong shape fails the job.  Without
+    ``keep_features`` the feature matrix is not sent back from the workers.
     """
     spark = windows.sparkSession
     bc = spark.sparkContext.broadcast(bytes(model))
     if partitions:
         windows = windows.repartition(int(partitions))
-    out_schema = StructType(windows.schema.fields + [
-        StructField(PREDICTIONS, ArrayType(ArrayType(FloatType())))])
-    fn = _predict_batches(bc, loader, timesteps, len(FEATURES), n_appliances, windows.columns)
+    keep = [f for f in windows.schema.fields if keep_features or f.name != "feature_vector"]
+    out_schema = StructType(keep + [StructField(PREDICTIONS, ArrayType(ArrayType(FloatType())))])
+    fn = _predict_batches(bc, loader, timesteps, len(FEATURES), n_appliances,
+                          [f.name for f in keep])
     return windows.mapInArrow(fn, out_schema)
 
 

@@ -30,7 +30,8 @@ def score_windows(windows: DataFrame, model: bytes, loader=models.linear_loader,
                   partitions: int | None = None) -> DataFrame:
     """Windows -> usage rows: filter, infer, explode, time, name, clamp, filter."""
     prof = resolve_profile(profile)
-    scored = sc.add_predictions(sc.scorable(windows), model, loader, partitions=partitions)
+    scored = sc.add_predictions(sc.scorable(windows), model, loader, partitions=partitions,
+                                keep_features=False)
     return sc.usage_rows(scored, prof, keep_window_start)
 
 
@@ -114,7 +115,7 @@ def reported_appliances(spark: SparkSession, tables_dir: str, profile="interval"
 
 def appliance_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final usage rows of the replica's latest windows (interval profile)."""
-    return sc.usage_rows(model_inference(spark, tables_dir), "interval")
+    return score_windows(_replica_windows(spark, tables_dir), models.baseline_model())
 
 
 def appliance_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
