@@ -149,7 +149,7 @@ def holiday_calendar(spark: SparkSession, tables_dir: str, table: str = "holiday
 
 
 def sensor_holiday_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holiday flag of each sensor slot, judged by the slot label's UTC date."""
+    """Holiday flag of each sensor slot, decided by the slot label's UTC date."""
     slots = sensor_slot_totals(spark, tables_dir)
     return (enrich.holiday_flag(slots, read_holidays(spark, tables_dir))
             .select("dataid", "local_15min", F.col("is_holiday").cast("int")))

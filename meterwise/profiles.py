@@ -1,4 +1,4 @@
-"""Model contracts and meter profiles.
+"""Model input and output layout, and meter profiles.
 
 A profile bundles what differs between the two kinds of meter the jobs
 handle: interval meters (15-minute readings, optionally split into two legs)
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# The model's input contract: the nine per-slot features, in this order.
+# The model's input layout: the nine per-slot features, in this order.
 FEATURES = (
     "dayofmonth", "dayofweek", "dayofyear", "dewPoint", "is_holiday",
     "month", "temperature", "total", "weekofyear",
 )
 
-# The model's output contract: appliance names by zero-based output index.
+# The model's output layout: appliance names by zero-based output index.
 APPLIANCES = (
     "air_condition", "dishwasher", "dryer", "ev", "furnace",
     "oven", "pool_pump", "refrigerator", "washer", "water_heater",
