@@ -34,12 +34,12 @@ def grid_expression(columns) -> Column:
     """
     cols = set(columns)
     if "grid" in cols:
-        return F.col("grid").cast("double")
+        return F.col("grid").try_cast("double")
     if {"grid_l1", "grid_l2"} <= cols:
-        return (F.col("grid_l1").cast("double") + F.col("grid_l2").cast("double")) / 2
+        return (F.col("grid_l1").try_cast("double") + F.col("grid_l2").try_cast("double")) / 2
     for leg in ("grid_l1", "grid_l2"):
         if leg in cols:
-            return F.col(leg).cast("double")
+            return F.col(leg).try_cast("double")
     raise ValueError(
         "reading table has no grid column: expected grid, grid_l1 or grid_l2, "
         f"got {sorted(cols)}")
@@ -48,10 +48,12 @@ def grid_expression(columns) -> Column:
 def interval_readings(df: DataFrame) -> DataFrame:
     """Clean readings from an interval table (any of the four grid layouts).
 
-    Times are kept as they are, not moved to a slot boundary.
+    Times are kept as they are, not moved to a slot boundary.  Text columns
+    (a CSV export) are cast leniently: unreadable values become null and
+    the row is dropped instead of failing the job.
     """
     grid = as_float(grid_expression(df.columns))
-    ts = F.col("local_15min").cast("timestamp")
+    ts = F.col("local_15min").try_cast("timestamp")
     return (df.select(F.col("dataid").cast("string").alias("dataid"),
                       ts.alias("local_15min"), grid.alias("grid"))
             .filter(F.col("dataid").isNotNull() & F.col("local_15min").isNotNull()
@@ -62,12 +64,11 @@ def interval_quarantine(df: DataFrame) -> DataFrame:
     """Interval rows the reader drops, with ``null_key``, ``null_grid`` or
     ``not_positive`` as the reason."""
     grid = grid_expression(df.columns)
-    reason = (F.when(F.col("dataid").isNull() | F.col("local_15min").isNull(), "null_key")
+    ts = F.col("local_15min").try_cast("timestamp")
+    reason = (F.when(F.col("dataid").isNull() | ts.isNull(), "null_key")
               .when(grid.isNull(), "null_grid")
               .when(~positive_or_nan(as_float(grid)), "not_positive"))
-    out = df.select("dataid", "local_15min",
-                    (F.col("grid") if "grid" in df.columns else grid).alias("grid"),
-                    reason.alias("reason"))
+    out = df.select("dataid", ts.alias("local_15min"), grid.alias("grid"), reason.alias("reason"))
     return out.filter(F.col("reason").isNotNull())
 
 

@@ -129,3 +129,12 @@ def test_quarantine_plus_readings_is_input(spark):
     df = spark.createDataFrame(rows, "meter_id string, meter_type string, time string, usage double")
     assert rd.sensor_readings(df).count() + rd.sensor_quarantine(df).count() == len(rows)
     assert rd.sensor_readings(df).filter(F.isnan("grid")).count() == 1
+
+
+def test_text_interval_table_casts_leniently(spark):
+    # Made-up CSV-like rows with unreadable values.
+    rows = [("1", "2023-06-01 00:00:00", "1.5"), ("2", "not a time", "1.0"), ("3", "2023-06-01 00:15:00", "n/a")]
+    df = spark.createDataFrame(rows, "dataid string, local_15min string, grid string")
+    got = rd.interval_readings(df).collect()
+    assert [(r.dataid, r.grid) for r in got] == [("1", 1.5)]
+    assert {r.dataid: r.reason for r in rd.interval_quarantine(df).collect()} == {"2": "null_key", "3": "null_grid"}
