@@ -109,3 +109,17 @@ def test_batch_plan_has_no_python(spark):
     scan = fz.interval_readings(spark, d)._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(local_15min)" in scan.split("PushedFilters:")[1]
     assert "ReadSchema: struct<dataid:string,local_15min:timestamp,grid:double>" in scan
+
+
+def test_csv_dimensions(spark, tmp_path):
+    from meterwise.sources.dimensions import read_holidays, read_metadata
+    (tmp_path / "holidays.csv").mkdir()
+    (tmp_path / "holidays.csv" / "part-0.csv").write_text(
+        "holiday_date,label\n2021-07-05,observed\n2021-07-05,repeat\n07/04/2021,bad\n")
+    (tmp_path / "sites.csv").mkdir()
+    (tmp_path / "sites.csv" / "part-0.csv").write_text(
+        "dataid,city,state,notes\n7,Austin,TX,\n7,austin,TX,x\n8,,CA,\n")
+    days = [r.day_id for r in read_holidays(spark, str(tmp_path), "holidays", fmt="csv").collect()]
+    assert days == [dt.date(2021, 7, 5)]
+    meta = enrich.metadata_dedup(read_metadata(spark, str(tmp_path), "sites", fmt="csv"))
+    assert {r.dataid: (r.city, r.state) for r in meta.collect()} == {"7": ("Austin", "TX"), "8": (None, "CA")}
