@@ -151,10 +151,14 @@ def new_keys(page: DataFrame, replica: DataFrame | None, side: DataFrame | None,
 
 def append_new_keys(spark: SparkSession, page: DataFrame, replica_path: str | None,
                     side_path: str, keys=KEYS, days: list | None = None) -> None:
+    """Append the page's first-time keys to the side table.
+
+    The side table is partitioned by day like the replica, so both are read
+    only in the days the page touches; its cost follows the page, not the
+    number of keys ever inserted."""
     page = with_partition(page)
-    replica = None
-    if replica_path is not None:
-        replica = read_days(spark, replica_path, _touched_days(page) if days is None else days)
-    side = spark.read.parquet(side_path) if table_exists(spark, side_path) else None
-    fresh = new_keys(page.drop(PARTITION), replica, side, keys)
-    fresh.write.mode("append").parquet(side_path)
+    days = _touched_days(page) if days is None else days
+    replica = read_days(spark, replica_path, days) if replica_path is not None else None
+    side = read_days(spark, side_path, days) if table_exists(spark, side_path) else None
+    fresh = new_keys(page, replica, side, keys)
+    fresh.write.mode("append").partitionBy(PARTITION).parquet(side_path)
