@@ -10,7 +10,6 @@ from meterwise.functions.timefmt import next_quarter_hour, offset_text, parse_sa
 from meterwise.operators import readings as rd
 from meterwise.operators.slots import slot_totals
 
-UTC = dt.timezone.utc
 
 
 def ts(s):
@@ -41,10 +40,6 @@ def test_offset_text_format(spark):
         "2023-07-01 00:00:00.0", "2023-07-01 00:00:00.25"]
 
 
-def _interval(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
 @pytest.mark.parametrize("schema,expect", [
     ("dataid string, local_15min timestamp, grid double, grid_l1 double, grid_l2 double", 3.0),
     ("dataid string, local_15min timestamp, grid_l1 double, grid_l2 double", 1.5),
