@@ -108,3 +108,14 @@ def test_stream_windows_equal_batch_windows(spark, folder):
               fz._windows_job(spark, d, "usage_replica", "interval", "interval", "all"))]
     for stream, batch in pairs:
         assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark):
+    d = tables_dir("sf0.01")
+    jobs = [fz.interval_calendar_features, fz.quarter_hours, rc.daily_profile, fz.leg_readings]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        elsewhere = [sorted(map(repr, job(spark, d).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [sorted(map(repr, job(spark, d).collect())) for job in jobs] == elsewhere
