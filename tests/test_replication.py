@@ -192,3 +192,19 @@ def test_continuous_stop_restart_gives_same_replica(spark):
     assert same(read_replica(spark, f"{d}/r"), expected(src))
     ids = sorted(r.batchId for r in led.read_ledger(spark, f"{d}/l").collect())
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_page_bounds_reach_the_scan(spark):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    page = rp.page_tie_safe(spark, d)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = page._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "GreaterThanOrEqual(local_15min" in pushed and "LessThanOrEqual(local_15min" in pushed
+    end = paging.page_end(rp.read_table(spark, d, "interval_usage"), "2023-07-15 12:00:00", 1000)
+    assert end is not None and end > "2023-07-15 12:00:00"
+    with pytest.raises(ValueError):
+        paging.cursor_value("15/07/2023")
