@@ -5,10 +5,10 @@ row, full windows only), labelled by its first row.  Windows count rows, not
 time: gaps in a meter's series are ignored unless contiguity is requested.
 
 Slot rows are already aggregated, so a meter contributes at most one row per
-quarter hour (96 per day) whatever its raw sample volume; the per-meter
-window partition is therefore bounded by the time span, not by data size.
-Window construction uses a sliding row frame, which keeps a meter's rows in
-one streaming pass and spills like any Spark window.
+quarter hour (96 per day) whatever its raw sample volume, and sliding windows
+additionally cut each meter's slots into overlapping chunks built in separate
+tasks.  Window construction uses a sliding row frame, which streams through
+the rows in one pass and spills like any Spark window.
 """
 
 from __future__ import annotations
@@ -47,21 +47,52 @@ def _by_meter():
     return Window.partitionBy("dataid").orderBy("local_15min")
 
 
+# Slots per chunk when one meter's windows are spread over several tasks.
+CHUNK_SLOTS = 4096
+
+
 def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
-                    require_contiguous: bool = False) -> DataFrame:
+                    require_contiguous: bool = False, chunk: int | None = CHUNK_SLOTS) -> DataFrame:
     """Every full window of ``size`` rows per meter, labelled by its first row.
 
     With ``require_contiguous`` only windows whose successive times all
     differ by exactly one slot (900 seconds) are kept.
+
+    With ``chunk``, a meter's slots are numbered in time order and cut into
+    chunks of ``chunk`` slots; each chunk also receives the first
+    ``size - 1`` slots of the next one, so every window starting in a chunk
+    is complete there.  Windows are then built per (meter, chunk): a meter
+    with a long history is spread over several tasks instead of one.
+    ``chunk=None`` builds all of a meter's windows in one task.
     """
-    ahead = _by_meter().rowsBetween(0, size - 1)
-    out = _spread(rows).withColumn("feature_vector", F.collect_list(_vector()).over(ahead))
-    if require_contiguous:
-        step = F.unix_micros("local_15min") - F.lag(F.unix_micros("local_15min")).over(_by_meter())
-        out = out.withColumn("_gap", (step != SLOT_SECONDS * 1_000_000).cast("int"))
-        inner = _by_meter().rowsBetween(1, size - 1)
-        out = out.withColumn("_gaps", F.sum("_gap").over(inner))
-        out = out.filter(F.col("_gaps") == 0)
+    step_us = SLOT_SECONDS * 1_000_000
+    if chunk is None:
+        ahead = _by_meter().rowsBetween(0, size - 1)
+        out = _spread(rows).withColumn("feature_vector", F.collect_list(_vector()).over(ahead))
+        if require_contiguous:
+            step = F.unix_micros("local_15min") - F.lag(F.unix_micros("local_15min")).over(_by_meter())
+            out = out.withColumn("_gap", (step != step_us).cast("int"))
+            out = out.withColumn("_gaps", F.sum("_gap").over(_by_meter().rowsBetween(1, size - 1)))
+            out = out.filter(F.col("_gaps") == 0)
+    else:
+        if chunk < size:
+            raise ValueError("chunk must hold at least one window")
+        prev = F.lag(F.unix_micros("local_15min")).over(_by_meter())
+        numbered = (_spread(rows)
+                    .withColumn("_rn", F.row_number().over(_by_meter()) - 1)
+                    .withColumn("_gap", ((F.unix_micros("local_15min") - prev) != step_us).cast("int")))
+        own = numbered.withColumn("_c", F.floor(F.col("_rn") / chunk))
+        halo = (numbered.filter((F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1))
+                .withColumn("_c", F.floor(F.col("_rn") / chunk) - 1))
+        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = own.unionByName(halo).repartition(n, "dataid", "_c")
+        by_chunk = Window.partitionBy("dataid", "_c").orderBy("local_15min")
+        out = parts.withColumn("feature_vector",
+                               F.collect_list(_vector()).over(by_chunk.rowsBetween(0, size - 1)))
+        if require_contiguous:
+            out = (out.withColumn("_gaps", F.sum("_gap").over(by_chunk.rowsBetween(1, size - 1)))
+                   .filter(F.col("_gaps") == 0))
+        out = out.filter(F.floor(F.col("_rn") / chunk) == F.col("_c"))
     return (out.filter(F.size("feature_vector") == size)
             .select("dataid", "local_15min", F.lit(STEP_MINUTES).alias("sliding_window"),
                     *_location(rows), "feature_vector"))

@@ -18,6 +18,7 @@ from meterwise.profiles import FEATURES
 T0 = dt.datetime(2023, 6, 1)
 SCHEMA = "dataid string, local_15min timestamp, loaded_at timestamp, grid double, grid_l1 double, grid_l2 double"
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+WINDOW_SETTINGS = settings(max_examples=14, deadline=None, suppress_health_check=list(HealthCheck))
 
 values = st.one_of(st.none(), st.just(float("nan")), st.floats(-2, 5, allow_nan=False, width=32))
 keyed = st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 200), values)
@@ -63,19 +64,22 @@ def test_slot_totals_match_brute_force(spark, items):
     assert got == want
 
 
-@SETTINGS
+@WINDOW_SETTINGS
 @given(st.dictionaries(st.sampled_from(["a", "b"]),
-                       st.lists(st.integers(0, 400), min_size=90, max_size=110, unique=True), min_size=1))
-def test_sliding_windows_match_brute_force(spark, meters):
+                       st.lists(st.integers(0, 400), min_size=90, max_size=260, unique=True), min_size=1),
+       st.sampled_from([None, 96, 97, 130, 4096]), st.booleans())
+def test_sliding_windows_match_brute_force(spark, meters, chunk, contiguous):
     rows = [(m, T0 + dt.timedelta(minutes=15 * s), float(s + 1)) for m, slots in meters.items() for s in slots]
     slots = spark.createDataFrame(rows, "dataid string, local_15min timestamp, total float")
     feats = enrich.feature_columns(slots, spark.createDataFrame([], "day_id date")).select(
         "dataid", "local_15min", *FEATURES)
     got = {(r.dataid, r.local_15min): [v[FEATURES.index("total")] for v in r.feature_vector]
-           for r in win.sliding_windows(feats).collect()}
+           for r in win.sliding_windows(feats, require_contiguous=contiguous, chunk=chunk).collect()}
     want = {}
     for m, ss in meters.items():
         ss = sorted(ss)
         for i in range(len(ss) - 95):
+            if contiguous and ss[i + 95] - ss[i] != 95:
+                continue
             want[(m, T0 + dt.timedelta(minutes=15 * ss[i]))] = [float(s + 1) for s in ss[i:i + 96]]
     assert got == want
