@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_CONF = "spark.sql.session.timeZone"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -28,27 +28,32 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Only a local-mode session without the setting gets a fresh temporary
-    folder; a cluster session must name shared storage itself, because a
-    machine-local folder is not visible to every executor.
+    The session's own setting is read, never changed.  Only a local-mode
+    session without one gets a fresh temporary folder; a cluster session must
+    name shared storage itself, because a machine-local folder is not visible
+    to every executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or current
     if not root:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        root = opt.get() if opt.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder; jobs write "
                 "snapshots and checkpoints there")
         root = tempfile.mkdtemp(prefix="meterwise-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so later
+    steps neither recompute it nor depend on the executors that made it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

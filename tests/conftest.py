@@ -1,7 +1,6 @@
 import datetime
 import math
 import os
-import tempfile
 import time
 
 import duckdb
@@ -23,8 +22,6 @@ def tables_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("meterwise-tests", cores="4", partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meterwise-tests-"))
     yield session
 
 
