@@ -135,11 +135,13 @@ def _sign(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatc
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each bucket's members, which come sorted, with the bucket's leaders.
 
-    Yields a link to every leader that a member resembles; a member without one
-    becomes a leader and is linked to itself, with its signature.
+    A member that resembles no leader becomes one and is linked to itself, with its
+    signature.  Others are linked to the leaders they resemble, but only once to
+    those that are connected already, so there are no more links than members.
     """
     least = ESTIMATE + (1 - ESTIMATE) / 256  # with the chance matches
     bucket, leaders, known = None, [], np.zeros((16, COORDINATES), np.uint8)
+    group = np.zeros(16, np.int64)  # of each leader, the same for connected ones
     for batch in batches:
         out: list[tuple] = []
         for b, part, member, signature in zip(*(c.to_pylist() for c in batch.columns)):
@@ -148,11 +150,16 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.frombuffer(signature, np.uint8)
             alike = np.flatnonzero((known[: len(leaders)] == own).mean(axis=1) >= least) if leaders else ()
             if len(alike):
-                out += [(b, member, leaders[i], None) for i in alike]
+                groups, one_of_each = np.unique(group[alike], return_index=True)
+                out += [(b, member, leaders[i], None) for i in alike[one_of_each]]
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
                 continue
             if len(leaders) == len(known):
                 known = np.concatenate([known, np.zeros_like(known)])
+                group = np.concatenate([group, np.zeros_like(group)])
             known[len(leaders)] = own
+            group[len(leaders)] = len(leaders)
             leaders.append(member)
             out.append((b, member, member, signature))
         columns = list(zip(*out)) or [()] * 4
