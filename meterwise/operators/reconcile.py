@@ -16,8 +16,6 @@ from .keys import latest_per_key
 
 KEY = ("dataid", "local_15min")
 VALUES = ("loaded_at", "grid", "grid_l1", "grid_l2")
-# Days whose approximate meter count falls below this are recounted exactly.
-EXACT_BELOW = 150
 
 
 def in_range(df: DataFrame, start, end, ts: str = "local_15min") -> DataFrame:
@@ -39,24 +37,16 @@ def daily_profile(df: DataFrame, start=None, end=None, rows: str = "row_count",
             .agg(F.count("*").alias(rows), F.count_distinct("dataid").alias(meters)))
 
 
-def daily_profile_approx(df: DataFrame, start=None, end=None, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and approximate distinct meters per day (HyperLogLog++).
+def daily_profile_approx(df: DataFrame, start=None, end=None, log2_buckets: int = 14) -> DataFrame:
+    """Exact rows and approximate distinct meters per day, in one scan.
 
-    Days with few meters are recounted exactly, reading only those days'
-    rows; the set of such days is bounded by the number of days in range.
-    """
-    base = in_range(df.select("dataid", "local_15min"), start, end).withColumn(
-        "day_id", utc_date("local_15min"))
-    approx = base.groupBy("day_id").agg(
-        F.count("*").alias("row_count"),
-        F.approx_count_distinct("dataid", rsd).alias("approx_meter_count"))
-    small = approx.filter(F.col("approx_meter_count") < EXACT_BELOW).select("day_id")
-    exact = (base.join(small, "day_id", "left_semi")
-             .groupBy("day_id").agg(F.count_distinct("dataid").alias("_exact")))
-    return (approx.join(exact, "day_id", "left")
-            .select("day_id", "row_count",
-                    F.coalesce(F.col("_exact"), F.col("approx_meter_count"))
-                    .cast("long").alias("approx_meter_count")))
+    Meters are counted with a HyperLogLog sketch, which is exact for small
+    numbers and has a relative standard error of about 0.6 % for large ones."""
+    return (in_range(df.select("dataid", "local_15min"), start, end)
+            .groupBy(utc_date("local_15min").alias("day_id"))
+            .agg(F.count("*").alias("row_count"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("dataid", F.lit(log2_buckets))), F.lit(0))
+                 .cast("long").alias("approx_meter_count")))
 
 
 def _sides(source: DataFrame, replica: DataFrame, start, end):

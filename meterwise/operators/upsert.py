@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import utc_date
+from ..session import checkpointed
 from ..sources.lake import table_exists
 from .keys import non_null_keys
 
@@ -114,17 +115,22 @@ def upsert(spark: SparkSession, page: DataFrame, path: str, keys=KEYS,
     a replayed page adds nothing twice.  ``page_rows``, when the caller
     knows the page's row count, enables the broadcast merge for small pages;
     ``days``, when known, lists the UTC days the page touches.  Returns the
-    touched days.
+    touched days.  Without ``days`` the page is computed once and kept in the
+    shared checkpoint folder; a caller that names them passes a stored page.
     """
     keys = list(keys)
     page = with_partition(non_null_keys(page, keys))
+    if days is None:
+        # one copy for all steps: the source may change while they run
+        page = checkpointed(page)
+        touched = page.groupBy(PARTITION).count().collect()
+        days, page_rows = [r[0] for r in touched], sum(r[1] for r in touched)
     exists = table_exists(spark, path)
     if new_keys_path is not None:
         append_new_keys(spark, page, path if exists else None, new_keys_path, keys, days)
     if not exists:
         create_replica(page, path, keys)
         return {"created": True, "days": None}
-    days = _touched_days(page) if days is None else days
     if not days:
         return {"created": False, "days": []}
     small = page_rows is not None and page_rows <= BROADCAST_PAGE_ROWS

@@ -81,11 +81,11 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
         numbered = (_spread(rows)
                     .withColumn("_rn", F.row_number().over(_by_meter()) - 1)
                     .withColumn("_gap", ((F.unix_micros("local_15min") - prev) != step_us).cast("int")))
-        own = numbered.withColumn("_c", F.floor(F.col("_rn") / chunk))
-        halo = (numbered.filter((F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1))
-                .withColumn("_c", F.floor(F.col("_rn") / chunk) - 1))
+        own = F.floor(F.col("_rn") / chunk)
+        overlap = (F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1)
         n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = own.unionByName(halo).repartition(n, "dataid", "_c")
+        parts = (numbered.withColumn("_c", F.explode(F.when(overlap, F.array(own, own - 1)).otherwise(F.array(own))))
+                 .repartition(n, "dataid", "_c"))
         by_chunk = Window.partitionBy("dataid", "_c").orderBy("local_15min")
         out = parts.withColumn("feature_vector",
                                F.collect_list(_vector()).over(by_chunk.rowsBetween(0, size - 1)))
@@ -121,6 +121,21 @@ def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
         F.transform("_w", lambda x: x["vec"]).alias("feature_vector"))
 
 
+def day_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
+    """Full windows that don't overlap, counted back from each meter's newest
+    slot, so every slot is in one of them but for the oldest ``size - 1`` at most."""
+    newest = Window.partitionBy("dataid").orderBy(F.col("local_15min").desc())
+    part = F.floor((F.row_number().over(newest) - 1) / size)
+    loc = _location(rows)
+    item = F.struct(F.col("local_15min").alias("ts"), *loc, _vector().alias("vec"))
+    grouped = (_spread(rows).withColumn("_part", part).groupBy("dataid", "_part")
+               .agg(F.sort_array(F.collect_list(item)).alias("_w")).filter(F.size("_w") == size))
+    return grouped.select(
+        "dataid", F.col("_w")[0]["ts"].alias("local_15min"), F.lit(STEP_MINUTES).alias("sliding_window"),
+        *[F.col("_w")[0][c].alias(c) for c in loc],
+        F.transform("_w", lambda x: x["vec"]).alias("feature_vector"))
+
+
 def window_coverage(slots: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
     """Per meter: slot count, window count, first and last slot, and gaps
     (consecutive slot pairs not exactly one slot apart)."""

@@ -52,7 +52,8 @@ def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: Da
     """Feature windows from clean readings.
 
     ``which`` is ``latest`` (one window per meter, the batch output), ``all``
-    (every sliding window) or ``contiguous`` (sliding windows without gaps).
+    (every sliding window), ``contiguous`` (sliding windows without gaps) or
+    ``day`` (windows that don't overlap).
     """
     prof = resolve_profile(profile)
     rows = slot_features(readings, holidays, prof).select("dataid", "local_15min", *FEATURES)
@@ -62,6 +63,8 @@ def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: Da
         w = win.sliding_windows(rows)
     elif which == "contiguous":
         w = win.sliding_windows(rows, require_contiguous=True)
+    elif which == "day":
+        w = win.day_windows(rows)
     else:
         raise ValueError(f"unknown window selection {which!r}")
     located = enrich.attach_location(w, enrich.metadata_dedup(metadata))

@@ -32,7 +32,7 @@ from ..operators import ledger as led
 from ..operators import paging
 from ..operators.upsert import KEYS, read_replica, upsert
 from ..session import scratch_dir, use_utc
-from ..sources.lake import read_table
+from ..sources.lake import read_table, table_path
 
 OFFSET = "local_15min"
 VALUES = ("loaded_at", "grid", "grid_l1", "grid_l2")
@@ -240,7 +240,7 @@ def page_tie_safe(spark: SparkSession, tables_dir: str, cursor: str = "2023-07-1
 
 
 def resume_offset(spark: SparkSession, tables_dir: str, table: str = "ingest_ledger") -> DataFrame:
-    return led.resume_point(read_table(spark, tables_dir, table))
+    return led.resume_point(led.read_ledger(spark, table_path(tables_dir, table)))
 
 
 def ingest_ledger_audit(spark: SparkSession, tables_dir: str, table: str = "ingest_ledger") -> DataFrame:

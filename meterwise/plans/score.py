@@ -118,24 +118,31 @@ def appliance_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_windows(_replica_windows(spark, tables_dir), models.baseline_model())
 
 
+#: Hours of a quarter hour: mean kW times this are kWh.
+QUARTER_HOUR = 0.25
+
+
 def appliance_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated energy per meter, UTC day and appliance, summed over the
-    quarter hours of each meter's latest window (one estimate per quarter
-    hour, so nothing is counted twice).  A NaN estimate makes its day NaN."""
-    usage = appliance_usage(spark, tables_dir)
+    """Estimated energy in kWh per meter, UTC day and appliance.
+
+    The replica's slots are scored in windows that don't overlap, so each quarter
+    hour counts once; ``quarter_hours`` tells how many the day covers (96 for a
+    whole day).  A NaN estimate makes its day NaN."""
+    usage = score_windows(_replica_windows(spark, tables_dir, which="day"), models.baseline_model())
     return (usage.groupBy("dataid", F.to_date("time").alias("day_id"), "appliance_name")
-            .agg(F.sum("usage").alias("usage"), F.count("*").alias("quarter_hours"),
+            .agg((F.sum("usage") * QUARTER_HOUR).alias("energy_kwh"), F.count("*").alias("quarter_hours"),
                  F.first("city").alias("city"), F.first("state").alias("state")))
 
 
 def appliance_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per city and appliance, estimated energy over meters' latest windows
-    and its share of the city's total (meters without metadata report 'UA')."""
+    """Per city and appliance, estimated energy in kWh over meters' latest windows
+    and its share of the city's total, null where that is zero (meters without
+    metadata report 'UA')."""
     from pyspark.sql import Window
     usage = appliance_usage(spark, tables_dir)
-    per = usage.groupBy("city", "appliance_name").agg(F.sum("usage").alias("usage"))
-    city_total = F.sum("usage").over(Window.partitionBy("city"))
-    return per.withColumn("share", F.col("usage") / city_total)
+    per = usage.groupBy("city", "appliance_name").agg((F.sum("usage") * QUARTER_HOUR).alias("energy_kwh"))
+    city_total = F.sum("energy_kwh").over(Window.partitionBy("city"))
+    return per.withColumn("share", F.try_divide("energy_kwh", city_total))
 
 
 def appliance_usage_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,9 +189,11 @@ def appliance_energy_estimation(spark: SparkSession, tables_dir: str, model: byt
                                 loader=models.linear_loader) -> DataFrame:
     """Estimated energy per meter, quarter hour and appliance for both meter
     kinds: latest windows of the interval replica and of the sensor samples,
-    scored and reported per profile."""
+    scored and reported per profile.  ``usage`` is in kWh for both: interval
+    readings are mean kW, sensor readings kWh already."""
     model = model or models.baseline_model()
     interval = score_windows(_replica_windows(spark, tables_dir), model, loader, "interval")
+    interval = interval.withColumn("usage", F.col("usage") * QUARTER_HOUR)
     sensor = score_windows(_sensor_windows(spark, tables_dir), model, loader, "sensor")
     return (interval.withColumn("profile", F.lit("interval"))
             .unionByName(sensor.withColumn("profile", F.lit("sensor"))))

@@ -36,9 +36,15 @@ def read_windows(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFra
     return spark.read.format(fmt).schema(FEATURE_WINDOW).load(raw_path(out))
 
 
-def _csv_options():
+def _csv_options(reading: bool = False) -> dict[str, str]:
+    """Options under which text survives unchanged: spaces at either end, quotes,
+    backslashes, line breaks, and empty text apart from null."""
     return {"header": "true", "timestampFormat": CSV_TIME_FORMAT, "nanValue": "NaN",
-            "encoding": "UTF-8", "emptyValue": "\"\"", "nullValue": ""}
+            "encoding": "UTF-8",
+            # null is nothing at all, empty text two quote marks; a reader must name null otherwise
+            "nullValue": "\0" if reading else "", "emptyValue": "" if reading else "\"\"",
+            "quote": "\"", "escape": "\"", "multiLine": "true", "lineSep": "\n",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_usage_csv(usage: DataFrame, out: str, mode: str) -> str:
@@ -51,7 +57,7 @@ def write_usage_csv(usage: DataFrame, out: str, mode: str) -> str:
 
 
 def read_usage_csv(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(APPLIANCE_USAGE).options(**_csv_options()).csv(raw_path(out))
+    return spark.read.schema(APPLIANCE_USAGE).options(**_csv_options(reading=True)).csv(raw_path(out))
 
 
 def usage_csv_stream(usage: DataFrame, out: str, trigger_once: bool = True, query_name=None):

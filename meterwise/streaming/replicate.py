@@ -11,6 +11,7 @@ crash between upsert and ledger append leaves the replica unchanged.
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,28 +55,33 @@ def start_continuous(spark: SparkSession, source: DataFrame, replica_path: str,
 
 def continuous_replicate(spark: SparkSession, tables_dir: str, page_size: int = 1000,
                          interval_ms: int = 1000, idle_polls: int = 1,
-                         timeout_s: float = 3600.0) -> DataFrame:
+                         timeout_s: float | None = None) -> DataFrame:
     """Replicate ``interval_usage`` continuously until the source is drained
-    (``idle_polls`` idle ticks in a row), then stop and read the replica."""
+    (``idle_polls`` idle ticks in a row), then stop and read the replica.
+
+    With ``timeout_s``, a source that isn't drained by then raises
+    ``TimeoutError`` with the last loaded offset; what was loaded stays, and a
+    restarted stream goes on from there."""
     base = scratch_dir(spark, "continuous")
     source = read_table(spark, tables_dir, "interval_usage")
     idle = {"n": 0}
+    loaded = {"offset": "none"}
     done = threading.Event()
 
     def on_step(rows):
         idle["n"] = 0 if rows else idle["n"] + 1
+        if rows:
+            loaded["offset"] = rows[-1][2]
         if idle["n"] >= idle_polls:
             done.set()
 
     q = start_continuous(spark, source, f"{base}/usage_replica", f"{base}/ingest_ledger",
                          f"{base}/_checkpoint", page_size, interval_ms, on_step=on_step)
+    deadline = None if timeout_s is None else time.monotonic() + timeout_s
     try:
-        while not done.wait(1.0):
-            if not q.isActive:
-                break
-            timeout_s -= 1.0
-            if timeout_s <= 0:
-                break
+        while not done.wait(0.2) and q.isActive:
+            if deadline is not None and time.monotonic() > deadline:
+                raise TimeoutError(f"the source isn't drained after {timeout_s} s; last loaded offset: {loaded['offset']}")
     finally:
         q.stop()
     if q.exception() is not None:

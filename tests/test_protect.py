@@ -1,18 +1,29 @@
 """Column encryption: known answer, round trips, keys, wrong keys."""
 
+import base64
+
 import pytest
 
 from meterwise.functions import crypto
 from meterwise.operators.protect import decrypt_columns, encrypt_columns
 
-# Made-up keys and text for the tests; none is a real secret.
-KEY24 = b"secret_key_123secret_key"
+# A made-up key for the tests, not a real secret.
+KEY24 = b"made-up key of 24 bytes!"
 
 
 def test_ecb_known_answer(spark):
-    df = spark.createDataFrame([("encoding_plain_text",)], "s string")
-    enc = df.select(crypto.encrypt("s", KEY24, "ECB").alias("e")).first().e
-    assert enc == "fGE-PQugHB_BmCpN7zExi2t4Q9FjzEqSdZDKMvxPZNw="
+    """The first block of the AES-128 ECB example in NIST SP 800-38A, F.1.1."""
+    key = bytes.fromhex("2b7e151628aed2a6abf7158809cf4f3c")
+    df = spark.createDataFrame([(bytearray.fromhex("6bc1bee22e409f96e93d7e117393172a"),)], "s binary")
+    enc = df.select(crypto.encrypt("s", key, "ECB").alias("e")).first().e
+    assert base64.urlsafe_b64decode(enc)[:16].hex() == "3ad77bb40d7a3660a89ecaf32466ef97"
+
+
+def test_key_is_not_in_the_plan(spark):
+    df = spark.createDataFrame([("a",)], "s string").select(crypto.encrypt("s", KEY24, "GCM").alias("e"))
+    df.collect()
+    plan = df._jdf.queryExecution().toString()
+    assert KEY24.hex() not in plan.lower() and KEY24.decode() not in plan
 
 
 @pytest.mark.parametrize("key", [b"k" * 16, KEY24, b"k" * 32])
