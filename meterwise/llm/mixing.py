@@ -7,12 +7,17 @@ chosen documents and their words keep matching the expected totals: it takes
 three documents at a time, moves their probabilities along the direction that
 changes neither total, and stops when one of them reaches 0 or 1.  Only two
 documents per stream stay undecided.  They go through the same steps once more
-per source, and at most two of these are then settled by a draw.
+per source.  What the last two leave over is made up for by changing the few
+decisions that bring the words nearest to the expected total.
+
+Very long documents come first, as short ones can't balance them: what their
+source then has too much or too little is spread over its other documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -25,6 +30,8 @@ from meterwise.session import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 #: Streams that a source's documents are dealt into, each balanced on its own.
 STREAMS = 256
+#: Share of a source's words beyond which a document is decided first.
+LONG = 0.001
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -77,52 +84,65 @@ def mix(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     units = (
         sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
         .select("id", "s.source", "size", "source_size", "target", F.floor(wanted).alias("copies"),
-                (wanted - F.floor(wanted)).alias("chance"),
+                (wanted - F.floor(wanted)).alias("chance"), (wanted > F.floor(wanted)).alias("fraction"),
                 F.xxhash64(F.lit("stream"), F.col("id")).alias("draw"))
         .withColumn("stream", F.pmod("draw", F.lit(STREAMS)).cast("int"))
     )
-    first = checkpointed(_balance(units, "stream", settle=False))
+    is_long = F.col("size") > LONG * F.col("source_size")
+    long = checkpointed(_balance(units.where(is_long).withColumn("stream", F.lit(0)), settle=True))
+    excess = long.groupBy("source").agg(
+        F.sum(F.col("size") * (F.col("chance") - wanted + F.floor(wanted))).alias("excess"), F.sum("size").alias("long_words"))
+    moved = F.col("chance") - F.coalesce(F.try_divide("excess", F.col("source_size") - F.col("long_words")), F.lit(0.0))
+    short = (units.where(~is_long).alias("u").join(excess.alias("e"), F.col("u.source").eqNullSafe(F.col("e.source")), "left")
+             .select("u.*", F.least(F.greatest(moved, F.lit(0.0)), F.lit(1.0)).alias("moved"))
+             .withColumn("chance", F.when(F.col("chance") > 0, F.col("moved")).otherwise(0.0)).drop("moved"))
+    first = checkpointed(_balance(short, settle=False))
     open_ = F.col("chance").between(1e-9, 1 - 1e-9)
-    rest = _balance(first.where(open_).withColumn("stream", F.lit(0)), "stream", settle=True)
-    return first.where(~open_).unionByName(rest).select(
+    rest = _balance(first.where(open_).withColumn("stream", F.lit(0)), settle=True)
+    return first.where(~open_).unionByName(rest).unionByName(long).select(
         F.col("id").alias(key), F.col("source").alias(source), "size", "source_size", "target",
         (F.col("copies") + F.round("chance").cast("long")).alias("copies"))
 
 
-def _balance(units: DataFrame, stream: str, settle: bool) -> DataFrame:
-    """``units`` with ``chance`` moved to 0 or 1 but for two of each source and stream, or all.
+def _balance(units: DataFrame, settle: bool) -> DataFrame:
+    """``units`` with ``chance`` moved to 0 or 1 but for two of each source and
+    stream, or, with ``settle``, for all; then a stream must fit in memory.
 
     Large documents come first, so the undecided ones at the end are small.
     """
-    order = ["source", stream, F.desc("size"), "id", "draw"]
     schema: StructType = units.schema
-    return (units.repartition("source", stream).sortWithinPartitions(*order)
+    return (units.repartition("source", "stream").sortWithinPartitions("source", "stream", F.desc("size"), "id", "draw")
             .mapInArrow(lambda batches: _flights(batches, settle), schema))
 
 
 def _flights(batches: Iterator[pa.RecordBatch], settle: bool) -> Iterator[pa.RecordBatch]:
-    """Decide sorted units as they come, holding back undecided ones only."""
-    held: list[dict] = []
-    group = None
-    for batch in batches:
+    """Decide sorted units as they come, holding back undecided ones only, or, to
+    settle them, those of one stream."""
+    for (_, _), stream in groupby(_rows(batches), lambda x: (x[0]["source"], x[0]["stream"])):
+        held: list[dict] = []
         done: list[dict] = []
-        for unit in batch.to_pylist():
-            if (unit["source"], unit["stream"]) != group:
-                done += _settled(held) if settle else held
-                held, group = [], (unit["source"], unit["stream"])
-            if not 0 < unit["chance"] < 1:
-                done.append(unit)
-                continue
-            held.append(unit)
+        expected = 0.0
+        for unit, schema in stream:
+            expected += unit["size"] * unit["chance"]
+            (held if 0 < unit["chance"] < 1 else done).append(unit)
             if len(held) == 3:
                 a, b, c = (x["size"] for x in held)
                 _move(held, (b - c, c - a, a - b) if a != b or b != c else (1, -1, 0))
                 done += [x for x in held if x["chance"] in (0.0, 1.0)]
                 held = [x for x in held if x["chance"] not in (0.0, 1.0)]
-        yield pa.RecordBatch.from_pylist(done, schema=batch.schema)
-        schema = batch.schema
-    if held:
-        yield pa.RecordBatch.from_pylist(_settled(held) if settle else held, schema=schema)
+            if not settle and len(done) >= 10_000:
+                yield pa.RecordBatch.from_pylist(done, schema=schema)
+                done = []
+        done += held
+        if settle:
+            _settle(done, held, expected)
+        yield pa.RecordBatch.from_pylist(done, schema=schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Schema]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row, batch.schema
 
 
 def _move(units: list[dict], direction: Sequence[float]) -> None:
@@ -142,12 +162,16 @@ def _move(units: list[dict], direction: Sequence[float]) -> None:
         x["chance"] = float(round(moved)) if i == stopped or not 1e-9 < moved < 1 - 1e-9 else moved
 
 
-def _settled(units: list[dict]) -> list[dict]:
-    """Decide the last one or two units: together as many as expected, then by a draw."""
-    rest = list(units)
-    if len(rest) == 2:
-        _move(rest, (1, -1))
-        rest = [x for x in rest if x["chance"] not in (0.0, 1.0)]
-    for x in rest:
+def _settle(units: list[dict], held: list[dict], expected: float) -> None:
+    """Decide the ``held`` units by a draw, then change decisions among all units
+    as long as that brings their words nearer to what was ``expected``."""
+    for x in held:
         x["chance"] = float(x["draw"] * 0xD6E8FEB86659FD93 % 2**64 / 2**64 < x["chance"])
-    return units
+    free = [x for x in units if x["fraction"]]
+    excess = sum(x["size"] * x["chance"] for x in units) - expected
+    while free:
+        best = min(free, key=lambda x: abs(excess + x["size"] * (1 - 2 * x["chance"])))
+        after = excess + best["size"] * (1 - 2 * best["chance"])
+        if abs(after) >= abs(excess):
+            break
+        best["chance"], excess = 1 - best["chance"], after
