@@ -96,6 +96,18 @@ def _compare(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, k
     return asked[row], ids[column], cosine(q[row], v[column])
 
 
+def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` best of each query in (query, id, score) arrays; a pair counts once."""
+    query, ids, score = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, -score, query))
+    query, ids, score = query[order], ids[order], score[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (ids[1:] != ids[:-1])
+    query, ids, score = query[new], ids[new], score[new]
+    top = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[top], ids[top], score[top]
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding",
             probed: float = PROBED) -> DataFrame:
     """For each of ``queries`` the ``k`` nearest rows of ``vectors`` that the tables find.
@@ -119,13 +131,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     meeting = blocks(vectors, 0, BLOCK_ROWS).join(asked, "bucket").select("asked", "queries", "ids", "vectors")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
-            found = []
             for asked, queries, ids, vectors in zip(*(c.to_pylist() for c in batch.columns)):
                 asked, ids = np.frombuffer(asked, np.int64), np.frombuffer(ids, np.int64)
                 q, v = (np.frombuffer(x, number).reshape(len(i), -1).astype(np.float64) for x, i in ((queries, asked), (vectors, ids)))
                 found.append(_compare(asked, q, ids, v, k))
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+            # only the best so far stay, however many blocks a query meets
+            found = [_best(found, k)] if found else []
+        for best in found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], names=["query_id", "vec_id", "score"])
 
     return ranked(meeting.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
