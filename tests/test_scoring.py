@@ -107,16 +107,17 @@ def test_daily_usage_matches_brute_force(spark):
     import os
     from collections import defaultdict
 
+    from meterwise import models
     from meterwise.plans import score as plans
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    rows = plans.appliance_usage(spark, d).collect()
+    rows = plans.score_windows(plans._replica_windows(spark, d, which="day"), models.baseline_model()).collect()
     want = defaultdict(float)
     n = defaultdict(int)
     for r in rows:
         k = (r.dataid, r.time.date(), r.appliance_name)
-        want[k] += r.usage
+        want[k] += r.usage * 0.25  # mean kW over a quarter hour, in kWh
         n[k] += 1
-    got = {(r.dataid, r.day_id, r.appliance_name): (r.usage, r.quarter_hours)
+    got = {(r.dataid, r.day_id, r.appliance_name): (r.energy_kwh, r.quarter_hours)
            for r in plans.appliance_usage_daily(spark, d).collect()}
     assert set(got) == set(want)
     for k, (u, q) in got.items():
@@ -139,7 +140,7 @@ def test_city_shares_match_brute_force(spark):
     got = {(r.city, r.appliance_name): r for r in plans.appliance_share_by_city(spark, d).collect()}
     assert set(got) == set(usage)
     for k, r in got.items():
-        assert math.isclose(r.usage, usage[k], rel_tol=1e-9)
+        assert math.isclose(r.energy_kwh, usage[k] * 0.25, rel_tol=1e-9)
         assert math.isclose(r.share, usage[k] / totals[k[0]], rel_tol=1e-9)
     for city in totals:
         assert math.isclose(sum(r.share for k, r in got.items() if k[0] == city), 1.0, rel_tol=1e-9)
