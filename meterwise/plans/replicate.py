@@ -20,9 +20,6 @@ The source is any DataFrame: a Parquet table, or a database table read with
 
 from __future__ import annotations
 
-import bisect
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +27,8 @@ from ..functions.timefmt import offset_text, utc_date
 from ..operators import keys as kops
 from ..operators import ledger as led
 from ..operators import paging
-from ..operators.upsert import KEYS, read_replica, upsert
-from ..session import scratch_dir, use_utc
+from ..operators.upsert import KEYS, PARTITION, read_replica, upsert, with_partition
+from ..session import scratch_dir, stored_copy, use_utc
 from ..sources.lake import read_table, table_path
 
 OFFSET = "local_15min"
@@ -43,28 +40,13 @@ def dedup_page(page: DataFrame, keys=KEYS, order=VALUES) -> DataFrame:
     return kops.latest_per_key(kops.non_null_keys(page, keys), keys, order)
 
 
-def _snapshot(spark: SparkSession, page: DataFrame) -> DataFrame:
-    """Materialize a page once so the upsert, the count and the ledger all
-    see the same rows, even if the source changes meanwhile."""
-    path = scratch_dir(spark, "page")
-    page.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _first_page(source: DataFrame, cursor: str, page_size: int, keys, offset):
-    """(page, end text) for a step starting at ``cursor`` text."""
+def _next_page(source: DataFrame, cursor: str, page_size: int, keys, offset) -> DataFrame | None:
+    """The page of a step that starts at ``cursor`` text; None if nothing follows it."""
     if cursor == led.LATEST:
-        newest = kops.non_null_keys(paging.page_latest(source, page_size, offset), keys)
-        row = newest.agg(offset_text(F.min(offset)).alias("lo"),
-                         offset_text(F.max(offset)).alias("hi")).first()
-        if row is None or row["hi"] is None:
-            return None, None
-        return paging.page_between(source, row["lo"], row["hi"], keys, offset), row["hi"]
+        return paging.page_latest(kops.non_null_keys(source, keys), page_size, offset)
     lower = None if cursor == led.EARLIEST else cursor
     end = paging.page_end(source, lower, page_size, keys, offset)
-    if end is None:
-        return None, None
-    return paging.page_between(source, lower, end, keys, offset), end
+    return None if end is None else paging.page_between(source, lower, end, keys, offset)
 
 
 def resume(spark: SparkSession, ledger_path: str, start: str = led.EARLIEST):
@@ -76,88 +58,64 @@ def resume(spark: SparkSession, ledger_path: str, start: str = led.EARLIEST):
 def load_page(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
               cursor: str, batch_id: int, page_size: int = 1000, keys=KEYS,
               offset: str = OFFSET, new_keys_path: str | None = None):
-    """Load the page after ``cursor`` as batch ``batch_id``: snapshot, upsert,
-    then append its ledger row.  Returns ``(ending offset text, count)``, or
+    """Load the page after ``cursor`` as batch ``batch_id``: store a copy, upsert
+    it, then append its ledger row.  Returns ``(ending offset text, count)``, or
     None when nothing follows the cursor (nothing is written then)."""
-    page, end = _first_page(source, cursor, page_size, keys, offset)
+    page = _next_page(source, cursor, page_size, keys, offset)
     if page is None:
         return None
-    snap = _snapshot(spark, page)
-    stats = snap.agg(F.count("*").alias("n"),
-                     F.collect_set(utc_date(F.col(offset))).alias("days")).first()
-    count = int(stats["n"])
-    upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
-           page_rows=count, days=list(stats["days"]))
-    led.append(spark, ledger_path, batch_id, cursor, end, count)
-    return end, count
-
-
-def _offset_text_of(micros: int) -> str:
-    secs, frac = divmod(int(micros), 1_000_000)
-    base = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=secs)).strftime("%Y-%m-%d %H:%M:%S")
-    return f"{base}.{(f'{frac:06d}'.rstrip('0') or '0')}"
-
-
-def plan_pages(source: DataFrame, cursor: str, page_size: int, pages: int, keys=KEYS,
-               offset: str = OFFSET) -> list[str]:
-    """Ending offsets (text) of up to ``pages`` consecutive tie-safe pages.
-
-    One top-n read of at most ``pages * page_size`` offsets after the cursor
-    (a bounded list) decides every page end: page k ends at the offset of
-    the ``page_size``-th row strictly after the previous end.
-    """
+    with stored_copy(page, "page") as rows:
+        stats = rows.agg(F.count("*").alias("n"), offset_text(F.max(offset)).alias("end"),
+                         F.collect_set(utc_date(F.col(offset))).alias("days")).first()
+        if not stats["n"]:
+            return None
+        upsert(spark, dedup_page(rows, keys), replica_path, keys, new_keys_path=new_keys_path,
+               page_rows=stats["n"], days=list(stats["days"]))
+    led.append(spark, ledger_path, batch_id, cursor, stats["end"], stats["n"])
+    return stats["end"], stats["n"]
+
+
+def catch_up(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
+             cursor: str, batch_id: int, page_size: int = 1000, days_per_commit: int = 32,
+             keys=KEYS, offset: str = OFFSET, new_keys_path: str | None = None):
+    """Load everything after ``cursor`` in whole days; yields each commit's ledger rows.
+
+    The source is read once, into a copy partitioned by day, and every day of the
+    replica is written once.  The ledger gets the same pages as ``load_page``
+    would make one at a time, from the number of rows per offset.  A page that
+    ends in a later commit is recorded with that one."""
     lower = None if cursor == led.EARLIEST else cursor
-    rows = kops.non_null_keys(source.select(*keys), keys)
+    if paging.page_end(source, lower, 1, keys, offset) is None:
+        return
+    rows = kops.non_null_keys(source, keys)
+    after = F.lit(True)
     if lower is not None:
-        rows = rows.filter(F.col(offset) > paging.cursor_value(lower))
-    order = [F.col(offset).asc()] + [F.col(k).asc() for k in keys if k != offset]
-    limit = pages * page_size
-    micros = [r[0] for r in rows.orderBy(*order).limit(limit)
-              .select(F.unix_micros(offset)).collect()]
-    complete = len(micros) < limit
-    ends, i = [], 0
-    while i < len(micros) and len(ends) < pages:
-        j = i + page_size - 1
-        if j >= len(micros):
-            if not complete:
-                break
-            j = len(micros) - 1
-        ends.append(micros[j])
-        i = bisect.bisect_right(micros, micros[j], lo=j)
-    return [_offset_text_of(m) for m in ends]
-
-
-def load_pages(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
-               cursor: str, batch_id: int, page_size: int = 1000, pages_per_commit: int = 1,
-               keys=KEYS, offset: str = OFFSET, new_keys_path: str | None = None):
-    """Load up to ``pages_per_commit`` consecutive pages after ``cursor`` with
-    one snapshot and one upsert, then append one ledger row per page.
-
-    Upserting the pages together equals upserting them one after another: a
-    key held by two pages is a row at their shared boundary offset, which both
-    pages read in full.  Returns the ledger rows as tuples (empty when
-    nothing follows the cursor)."""
-    if cursor == led.LATEST or pages_per_commit <= 1:
-        done = load_page(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
-                         keys, offset, new_keys_path)
-        return [] if done is None else [(batch_id, cursor, done[0], done[1])]
-    ends = plan_pages(source, cursor, page_size, pages_per_commit, keys, offset)
-    if not ends:
-        return []
-    lower = None if cursor == led.EARLIEST else cursor
-    snap = _snapshot(spark, paging.page_between(source, lower, ends[-1], keys, offset))
-    starts = [cursor] + ends[:-1]
-    ts = F.col(offset)
-    counts = snap.agg(*[
-        F.count(F.when(((ts >= paging.cursor_value(a)) if a != led.EARLIEST else F.lit(True))
-                       & (ts <= paging.cursor_value(b)), 1)).alias(f"c{i}")
-        for i, (a, b) in enumerate(zip(starts, ends))],
-        F.count("*").alias("n"), F.collect_set(utc_date(ts)).alias("days")).first()
-    upsert(spark, dedup_page(snap, keys), replica_path, keys, new_keys_path=new_keys_path,
-           page_rows=int(counts["n"]), days=list(counts["days"]))
-    rows = [(batch_id + i, a, b, int(counts[f"c{i}"])) for i, (a, b) in enumerate(zip(starts, ends))]
-    led.append_rows(spark, ledger_path, rows)
-    return rows
+        rows = rows.where(F.col(offset) >= paging.cursor_value(lower))
+        after = F.col(offset) > paging.cursor_value(lower)
+    with stored_copy(with_partition(rows, offset), "backlog", PARTITION) as backlog:
+        days = sorted(map(tuple, backlog.groupBy(PARTITION).count().collect()))
+        at_start = in_page = 0  # rows at the page's starting offset, and after it
+        end = None
+        for i in range(0, len(days), days_per_commit):
+            group = dict(days[i:i + days_per_commit])
+            part = backlog.where(F.col(PARTITION).isin(list(group)))
+            upsert(spark, dedup_page(part, keys), replica_path, keys, new_keys_path=new_keys_path,
+                   page_rows=sum(group.values()), days=list(group))
+            pages = []
+            offsets = part.groupBy(offset).count().orderBy(offset).select(offset_text(offset), after, "count")
+            for text, follows, n in offsets.toLocalIterator():
+                if not follows:
+                    at_start = n
+                    continue
+                in_page, end = in_page + n, text
+                if in_page >= page_size:
+                    pages.append((batch_id, cursor, end, at_start + in_page))
+                    cursor, batch_id, at_start, in_page = end, batch_id + 1, n, 0
+            if in_page and i + days_per_commit >= len(days):
+                pages.append((batch_id, cursor, end, at_start + in_page))
+            if pages:
+                led.append_rows(spark, ledger_path, pages)
+                yield pages
 
 
 def replicate_step(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
@@ -182,27 +140,31 @@ def quarantine_null_keys(spark: SparkSession, source: DataFrame, path: str, keys
 def replicate(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
               page_size: int = 1000, start: str = led.EARLIEST, keys=KEYS, offset: str = OFFSET,
               max_pages: int | None = None, quarantine_path: str | None = None,
-              new_keys_path: str | None = None, pages_per_commit: int = 1) -> int:
+              new_keys_path: str | None = None, days_per_commit: int | None = None) -> int:
     """Drain the source into the replica; returns the number of pages loaded.
 
     The cursor is read from the ledger once, at the start, and then carried
     from page to page; this job is the ledger's only writer.  With
-    ``pages_per_commit`` above 1, consecutive pages share one snapshot and
-    one upsert (a group commit), which cuts the fixed cost per page when a
-    replica catches up; each page still gets its own ledger row, appended
-    after the upsert that loaded it."""
+    ``days_per_commit`` a replica that is far behind catches up in whole days
+    first (see ``catch_up``), with the same replica and ledger as page by page;
+    it can't be combined with ``max_pages``."""
+    if days_per_commit and max_pages is not None:
+        raise ValueError("max_pages counts single pages; leave out days_per_commit")
     use_utc(spark)
     if quarantine_path is not None:
         quarantine_null_keys(spark, source, quarantine_path, keys)
     cursor, batch_id = resume(spark, ledger_path, start)
     pages = 0
     while max_pages is None or pages < max_pages:
-        group = pages_per_commit if max_pages is None else min(pages_per_commit, max_pages - pages)
-        rows = load_pages(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
-                          group, keys, offset, new_keys_path)
-        if not rows:
+        if days_per_commit and cursor != led.LATEST:
+            for rows in catch_up(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
+                                 days_per_commit, keys, offset, new_keys_path):
+                cursor, batch_id, pages = rows[-1][2], rows[-1][0] + 1, pages + len(rows)
+        done = load_page(spark, source, replica_path, ledger_path, cursor, batch_id, page_size,
+                         keys, offset, new_keys_path)
+        if done is None:
             break
-        cursor, batch_id, pages = rows[-1][2], batch_id + len(rows), pages + len(rows)
+        cursor, batch_id, pages = done[0], batch_id + 1, pages + 1
     return pages
 
 
@@ -267,24 +229,18 @@ def replicate_page_step(spark: SparkSession, tables_dir: str, cursor: str = "202
     """Load one page after ``cursor`` into a new replica; return its ledger row."""
     source = _source(spark, tables_dir)
     base = scratch_dir(spark, "page-step")
-    end = paging.page_end(source, cursor, page_size)
-    if end is None:
-        return spark.createDataFrame([], led.LEDGER)
     start_text = spark.range(1).select(offset_text(paging.cursor_value(cursor))).first()[0]
-    snap = _snapshot(spark, paging.page_between(source, cursor, end))
-    count = snap.count()
-    upsert(spark, dedup_page(snap), f"{base}/usage_replica")
-    led.append(spark, f"{base}/ingest_ledger", batch_id, start_text, end, count)
+    load_page(spark, source, f"{base}/usage_replica", f"{base}/ingest_ledger", start_text, batch_id, page_size)
     return led.read_ledger(spark, f"{base}/ingest_ledger")
 
 
 def replicate_usage(spark: SparkSession, tables_dir: str, page_size: int = 1000,
-                    start: str = led.EARLIEST, pages_per_commit: int = 64) -> DataFrame:
-    """Drain the source into a new replica, page by page; read it back."""
+                    start: str = led.EARLIEST, days_per_commit: int = 32) -> DataFrame:
+    """Drain the source into a new replica; read it back."""
     source = _source(spark, tables_dir)
     base = scratch_dir(spark, "replicate")
     replicate(spark, source, f"{base}/usage_replica", f"{base}/ingest_ledger", page_size, start,
-              quarantine_path=f"{base}/quarantine", pages_per_commit=pages_per_commit)
+              quarantine_path=f"{base}/quarantine", days_per_commit=days_per_commit)
     return read_replica(spark, f"{base}/usage_replica").drop("day_id")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +60,21 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def stored_copy(df: DataFrame, label: str, partition: str | None = None):
+    """``df`` written once to a new scratch folder, which is removed at the end of
+    the ``with`` block: all steps in it see the same rows, even if the source changes."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, label)
+    writer = df.hint("rebalance", partition).write.partitionBy(partition) if partition else df.write
+    writer.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_session(app: str = "meterwise", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session configured as the jobs expect (for tests and trials)."""
     spark = (

@@ -33,7 +33,16 @@ def write_windows(windows: DataFrame, out: str, mode: str = "append", fmt: str =
 
 
 def read_windows(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).schema(FEATURE_WINDOW).load(raw_path(out))
+    windows = spark.read.format(fmt).schema(FEATURE_WINDOW).load(raw_path(out))
+    return windows.where("feature_vector IS NOT NULL")
+
+
+def read_late_readings(spark: SparkSession, out: str) -> DataFrame:
+    """Readings that a stream set aside, summed per micro-batch, meter and slot."""
+    schema = "dataid string, local_15min timestamp, late_grid double, late_readings long"
+    rows = spark.read.schema(schema).parquet(raw_path(out)).where("late_readings IS NOT NULL")
+    return rows.selectExpr("dataid", "local_15min", "late_grid AS grid", "late_readings AS readings",
+                           "'came after its quarter hour was closed' AS reason")
 
 
 def _csv_options(reading: bool = False) -> dict[str, str]:

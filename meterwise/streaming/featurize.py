@@ -5,7 +5,8 @@ stream-static join, placeholder weather) as rows arrive; slot sums and the
 window queue live in the per-meter state (``window_state``); city and state
 are attached to each emitted window by a stream-static join.  Windows go to
 an append-mode file sink with its checkpoint under the output folder, so a
-restarted query resumes with its state and emits nothing twice.
+restarted query resumes with its state and emits nothing twice.  Late readings
+that are set aside go to the same sink (``sinks.read_late_readings``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.calendar import calendar_columns
 from ..functions.weather import weather_columns
@@ -24,9 +25,11 @@ from ..profiles import FEATURES, resolve_profile
 from ..session import scratch_dir, use_utc
 from ..sources import sinks
 from ..sources.dimensions import read_holidays, read_metadata
-from ..sources.lake import read_stream_table
+from ..sources.lake import read_stream_table, table_exists
 from ..sources.schemas import REPLICA, SENSOR_SAMPLE
-from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, explode_windows, window_state_function
+from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, explode_windows, open_windows, window_state_function
+
+SENSOR_OPEN_MINUTES = 24 * 60
 
 
 def interval_reading_stream(spark: SparkSession, tables_dir: str, table: str = "usage_replica",
@@ -48,82 +51,89 @@ def sensor_reading_stream(spark: SparkSession, tables_dir: str, table: str = "se
 
 
 def partial_slot_sums(rows: DataFrame) -> DataFrame:
-    """Pre-aggregate readings into one row per meter and slot within each
-    input partition (a stateless, map-side step): ``grid`` becomes the
-    partial sum in double, NaN if any reading was NaN.  A meter that sends
-    many samples per slot, or most of a micro-batch, reaches the per-meter
-    state as at most one row per slot and partition."""
+    """Sum readings per meter and slot within each Arrow batch (a stateless,
+    map-side step): ``grid`` becomes the partial sum in double, NaN if any
+    reading was NaN, and ``readings`` their number.  A meter that sends many
+    samples per slot reaches the per-meter state as few rows."""
     others = [f for f in FEATURES if f != "total"]
-    names = ["dataid", "local_15min", "grid", *others]
     schema = StructType([StructField("dataid", StringType()),
                          StructField("local_15min", TimestampType()),
                          StructField("grid", DoubleType()),
+                         StructField("readings", LongType()),
                          *[StructField(f, FloatType()) for f in others]])
 
     def combine(batches):
         import pyarrow as pa
-        import pyarrow.compute as pc
-
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        if table.num_rows == 0:
-            return
-        table = table.set_column(table.schema.get_field_index("grid"), "grid",
-                                 pc.cast(table["grid"], pa.float64()))
-        agg = table.group_by(["dataid", "local_15min"]).aggregate(
-            [("grid", "sum")] + [(f, "min") for f in others])
-        out = pa.table({"dataid": agg["dataid"], "local_15min": agg["local_15min"],
-                        "grid": agg["grid_sum"], **{f: agg[f"{f}_min"] for f in others}})
-        yield from out.select(names).to_batches()
+
+        for batch in batches:
+            sums = pa.Table.from_batches([batch]).group_by(["dataid", "local_15min"]).aggregate(
+                [("grid", "sum"), ("readings", "sum")] + [(f, "min") for f in others])
+            yield from sums.rename_columns(
+                [c.removesuffix("_sum").removesuffix("_min") for c in sums.column_names]
+            ).select(schema.names).to_batches()
 
     return rows.mapInArrow(combine, schema)
 
 
 def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame,
-                   profile="interval", late: str = "append",
+                   profile="interval", late: str | None = None, open_minutes: int | None = None,
                    pre_aggregate: bool | None = None) -> DataFrame:
     """Every full 96-slot window per meter from a stream of clean readings.
 
-    ``pre_aggregate`` sums readings per slot inside each input partition
-    before the per-meter state; by default it is on for the sensor profile,
-    whose meters send many samples per slot, and off for interval meters,
-    which send about one."""
+    Sensor meters send many readings per slot, which files may cut anywhere and
+    deliver late: their slots stay open for a day of readings (``open_minutes``),
+    what comes later is set aside (``late``), and readings are summed per slot
+    before the per-meter state (``pre_aggregate``).  Interval meters send about
+    one reading per slot, so a slot closes with its micro-batch.
+
+    With ``late="set_aside"`` late slots come as rows without a feature vector,
+    with the sum (``late_grid``) and the number (``late_readings``) of readings."""
     prof = resolve_profile(profile)
-    if pre_aggregate is None:
-        pre_aggregate = prof.name == "sensor"
+    sensor = prof.name == "sensor"
+    late = late or ("set_aside" if sensor else "append")
+    if open_minutes is None:
+        open_minutes = SENSOR_OPEN_MINUTES if sensor else 0
     flagged = enrich.holiday_flag(readings, holidays)
     derived = {**calendar_columns(), **weather_columns(prof), "is_holiday": F.col("is_holiday")}
-    rows = flagged.select("dataid", "local_15min", "grid",
+    rows = flagged.select("dataid", "local_15min", F.col("grid").cast("double"), F.lit(1).cast("long").alias("readings"),
                           *[derived[f].cast("float").alias(f) for f in FEATURES if f != "total"])
-    if pre_aggregate:
+    if sensor if pre_aggregate is None else pre_aggregate:
         rows = partial_slot_sums(rows)
     windows = rows.groupBy("dataid").applyInPandasWithState(
-        window_state_function(late=late), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
+        window_state_function(late=late, open_minutes=open_minutes), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    nested = explode_windows(windows)
-    located = enrich.attach_location(nested, enrich.metadata_dedup(metadata))
-    return located.select(*WINDOW_COLUMNS)
+    located = enrich.attach_location(explode_windows(windows), enrich.metadata_dedup(metadata))
+    return located.select(*WINDOW_COLUMNS, *(["late_grid", "late_readings"] if late == "set_aside" else []))
 
 
 def start_featurize_stream(spark: SparkSession, readings: DataFrame, holidays: DataFrame,
                            metadata: DataFrame, out: str, profile="interval",
-                           late: str = "append", trigger_once: bool = True):
+                           late: str | None = None, open_minutes: int | None = None, trigger_once: bool = True):
     """Start the streaming featurization into ``<out>/raw`` (checkpoint in
     ``<out>/_checkpoint``); returns the ``StreamingQuery``."""
-    windows = stream_windows(readings, holidays, metadata, profile, late)
+    windows = stream_windows(readings, holidays, metadata, profile, late, open_minutes)
     return sinks.windows_stream(windows, out, trigger_once)
 
 
+def read_all_windows(spark: SparkSession, metadata: DataFrame, out: str) -> DataFrame:
+    """The windows that a stopped featurization has written to ``out``, and those
+    that end in slots it still holds open.  The latter may change when the
+    stream goes on, so they aren't written."""
+    written = sinks.read_windows(spark, out)
+    if not table_exists(spark, f"{sinks.checkpoint_path(out)}/state"):
+        return written
+    state = spark.read.format("statestore").load(sinks.checkpoint_path(out))
+    unfinished = enrich.attach_location(open_windows(state), enrich.metadata_dedup(metadata))
+    return written.unionByName(unfinished.select(*WINDOW_COLUMNS))
+
+
 def _run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _drain_readings(spark, readings, label) -> DataFrame:
-    out = scratch_dir(spark, label)
+def _drain_readings(spark, readings, out) -> DataFrame:
     q = (readings.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", sinks.checkpoint_path(out))
          .trigger(availableNow=True).start(sinks.raw_path(out)))
@@ -131,20 +141,27 @@ def _drain_readings(spark, readings, label) -> DataFrame:
     return spark.read.parquet(sinks.raw_path(out))
 
 
-def stream_interval_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tail the interval replica as a stream of readings; read the sink back."""
-    return _drain_readings(spark, interval_reading_stream(spark, tables_dir), "interval-readings")
+def stream_interval_readings(spark: SparkSession, tables_dir: str, table: str = "usage_replica",
+                             out: str | None = None) -> DataFrame:
+    """Tail an interval table as a stream of readings; read the sink back.
+
+    A run with the same ``out`` goes on where the last one ended.  An upsert
+    rewrites the days of a replica, so while upserts go on, ``table`` must be
+    the table of new keys that they append to (``new_keys_path``): it gets every
+    key once."""
+    return _drain_readings(spark, interval_reading_stream(spark, tables_dir, table),
+                           out or scratch_dir(spark, "interval-readings"))
 
 
 def stream_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _drain_readings(spark, sensor_reading_stream(spark, tables_dir), "sensor-readings")
+    return _drain_readings(spark, sensor_reading_stream(spark, tables_dir), scratch_dir(spark, "sensor-readings"))
 
 
 def featurize_stream_to(spark: SparkSession, tables_dir: str, readings: DataFrame, out: str,
-                        profile="interval", late: str = "append") -> DataFrame:
+                        profile="interval", late: str | None = None, open_minutes: int | None = None) -> DataFrame:
     holidays, metadata = read_holidays(spark, tables_dir), read_metadata(spark, tables_dir)
-    _run_to_end(start_featurize_stream(spark, readings, holidays, metadata, out, profile, late))
-    return sinks.read_windows(spark, out)
+    _run_to_end(start_featurize_stream(spark, readings, holidays, metadata, out, profile, late, open_minutes))
+    return read_all_windows(spark, metadata, out)
 
 
 def featurize_interval_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

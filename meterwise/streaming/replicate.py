@@ -24,12 +24,13 @@ from ..sources.lake import read_table
 
 def start_continuous(spark: SparkSession, source: DataFrame, replica_path: str, ledger_path: str,
                      checkpoint: str, page_size: int = 1000, interval_ms: int = 1000,
-                     start: str = led.EARLIEST, keys=KEYS, on_step=None, pages_per_tick: int = 1):
+                     start: str = led.EARLIEST, keys=KEYS, on_step=None, days_per_commit: int | None = 32):
     """Start polling; returns the ``StreamingQuery``.  ``on_step(rows)`` is
-    called after each tick with the ledger rows written (empty when idle).
+    called with the ledger rows after each commit, and without rows when idle.
 
-    ``pages_per_tick`` above 1 lets a replica that fell behind catch up with
-    one group commit per tick; each page still gets its own ledger row."""
+    The first tick catches up with the source in whole days, as a replica that
+    is far behind would take long page by page; later ticks load one page each.
+    Without ``days_per_commit`` all of them do."""
     use_utc(spark)
     ticks = (spark.readStream.format("rate-micro-batch")
              .option("rowsPerBatch", 1).option("numPartitions", 1).load())
@@ -39,14 +40,23 @@ def start_continuous(spark: SparkSession, source: DataFrame, replica_path: str,
     position = {}
 
     def step(_tick: DataFrame, _epoch: int) -> None:
-        if not position:
+        started = not position
+        if started:
             position["cursor"], position["batch"] = rp.resume(spark, ledger_path, start)
-        rows = rp.load_pages(spark, source, replica_path, ledger_path, position["cursor"],
-                             position["batch"], page_size, pages_per_tick, keys)
-        if rows:
+        at = (spark, source, replica_path, ledger_path, position["cursor"], position["batch"], page_size)
+        if started and days_per_commit and position["cursor"] != led.LATEST:
+            commits = rp.catch_up(*at, days_per_commit, keys)
+        else:
+            done = rp.load_page(*at, keys)
+            commits = [[(position["batch"], position["cursor"], *done)]] if done else []
+        idle = True
+        for rows in commits:
+            idle = False
             position["cursor"], position["batch"] = rows[-1][2], rows[-1][0] + 1
-        if on_step is not None:
-            on_step(rows)
+            if on_step is not None:
+                on_step(rows)
+        if idle and on_step is not None:
+            on_step([])
 
     return (ticks.writeStream.foreachBatch(step)
             .trigger(processingTime=f"{int(interval_ms)} milliseconds")

@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.operators import keys as kops
 from meterwise.operators import ledger as led
@@ -58,17 +59,19 @@ def test_latest_per_key_ordering(spark):
     assert len([k for k in got if k[0] is None or k[1] is None]) == 0
 
 
-@pytest.mark.parametrize("page_size,group", [(1, 1), (7, 1), (7, 3), (50, 4), (10_000, 2)])
-def test_drain_equals_latest_per_key_for_any_page_size(spark, page_size, group):
+@pytest.mark.parametrize("page_size,days", [(1, None), (7, None), (1, 1), (7, 1), (50, 2), (10_000, 32)])
+def test_drain_equals_latest_per_key_for_any_page_size(spark, page_size, days):
     src = source(spark)
+    # the same readings nearly a day later, so that pages cross midnight
+    src = src.unionByName(src.withColumn("local_15min", F.expr("local_15min + INTERVAL 22 HOURS 45 MINUTES"))).coalesce(2)
     d = fresh()
-    pages = rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=page_size, pages_per_commit=group)
+    pages = rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=page_size, days_per_commit=days)
     assert same(read_replica(spark, f"{d}/r"), expected(src))
     ledger = led.read_ledger(spark, f"{d}/l").orderBy("batchId").collect()
     assert [r.batchId for r in ledger] == list(range(1, pages + 1))
     assert ledger[0].startingOffset == "earliest"
     assert all(a.endingOffset == b.startingOffset for a, b in zip(ledger, ledger[1:]))
-    if group > 1:
+    if days:
         single = fresh()
         rp.replicate(spark, src, f"{single}/r", f"{single}/l", page_size=page_size)
         assert sorted(led.read_ledger(spark, f"{single}/l").collect()) == sorted(ledger)
@@ -77,6 +80,33 @@ def test_drain_equals_latest_per_key_for_any_page_size(spark, page_size, group):
     assert led.read_ledger(spark, f"{d}/l").count() == pages
 
 
+def test_catching_up_writes_each_day_once(spark, monkeypatch):
+    src = source(spark)
+    for day in (1, 2, 3):
+        src = src.unionByName(source(spark).withColumn("local_15min", F.expr(f"local_15min + INTERVAL {day} DAYS")))
+    written = []
+
+    def counting(*args, days, **kwargs):
+        written.extend(days)
+        return upsert(*args, days=days, **kwargs)
+    monkeypatch.setattr(rp, "upsert", counting)
+    d = fresh()
+    assert rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=7, days_per_commit=3) > 4
+    assert sorted(written) == [dt.date(2023, 6, i) for i in (1, 2, 3, 4)]
+
+
+def test_start_at_the_newest_page(spark):
+    rows = [(f"m{i}", t(15 * i), t(15 * i), 1.0, 1.0, 1.0) for i in range(6)]
+    # rows without a key are newer than all others
+    rows += [(None, t(900 + i), t(900), 1.0, 1.0, 1.0) for i in range(5)]
+    src = spark.createDataFrame(rows, SCHEMA)
+    d = fresh()
+    assert rp.replicate(spark, src, f"{d}/r", f"{d}/l", page_size=2, start="latest", days_per_commit=2) == 1
+    grown = src.unionByName(spark.createDataFrame([("old", t(0), t(999), 1.0, 1.0, 1.0), ("new", t(90), t(999), 1.0, 1.0, 1.0)], SCHEMA))
+    assert rp.replicate(spark, grown, f"{d}/r", f"{d}/l", page_size=2, start="latest", days_per_commit=2) == 1
+    assert sorted(r.dataid for r in read_replica(spark, f"{d}/r").collect()) == ["m4", "m5", "new"]
+
+
 def test_ties_larger_than_page_still_advance(spark):
     rows = [(f"m{i}", t(0), t(1), 1.0, 1.0, 1.0) for i in range(20)] + [("z", t(15), t(16), 1.0, 1.0, 1.0)]
     src = spark.createDataFrame(rows, SCHEMA)
@@ -181,7 +211,7 @@ def test_continuous_stop_restart_gives_same_replica(spark):
         if len(led.read_ledger(spark, f"{d}/l").collect()) >= 2:
             first.set()
     q = sr.start_continuous(spark, src, f"{d}/r", f"{d}/l", f"{d}/ck", page_size=30,
-                            interval_ms=200, on_step=stop_after_two)
+                            interval_ms=200, on_step=stop_after_two, days_per_commit=None)
     first.wait(120)
     q.stop()
     idle = threading.Event()

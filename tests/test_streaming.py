@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from meterwise.operators import enrich
 from meterwise.operators import windows as win
-from meterwise.operators.readings import interval_readings
+from meterwise.operators.readings import interval_readings, sensor_readings
+from meterwise.operators.slots import slot_totals
+from meterwise.operators.upsert import upsert
 from meterwise.profiles import FEATURES
 from meterwise.sources import sinks
 from meterwise.sources.lake import read_stream_table
-from meterwise.sources.schemas import REPLICA
-from meterwise.streaming.featurize import start_featurize_stream
+from meterwise.sources.schemas import REPLICA, SENSOR_SAMPLE
+from meterwise.streaming.featurize import (read_all_windows, sensor_reading_stream, start_featurize_stream,
+                                           stream_interval_readings)
 
 T0 = dt.datetime(2023, 6, 1)
 
@@ -66,8 +69,8 @@ def test_split_and_restart_match_batch(spark):
     assert (b.city, b.state) == ("UA", "UA")
 
 
-def test_late_rows_append_or_drop(spark):
-    for late, expect in [("append", 2), ("drop", 1)]:
+def test_late_rows_append_or_set_aside(spark):
+    for late, expect in [("append", 2), ("set_aside", 1)]:
         base = tempfile.mkdtemp(prefix="late-")
         lake, out = f"{base}/lake", f"{base}/out"
         table = f"{lake}/usage_replica.parquet"
@@ -76,3 +79,47 @@ def test_late_rows_append_or_drop(spark):
         readings(spark, "a", 0, 1).coalesce(1).write.mode("append").parquet(table)
         run(spark, lake, out, late)
         assert sinks.read_windows(spark, out).count() == expect
+    aside = sinks.read_late_readings(spark, out).first()
+    assert (aside.dataid, aside.local_15min, aside.grid, aside.readings) == ("a", T0, 1.0, 1)
+
+
+def test_sensor_slots_stay_whole_and_late_readings_are_kept(spark):
+    """Files cut quarter hours anywhere; the result is that of one file."""
+    # made-up samples: three a quarter hour, over 130 quarter hours
+    samples = [("m", "t", (T0 + dt.timedelta(minutes=5 * i)).strftime("%Y-%m-%dT%H:%M:%SZ"), float(i % 7 + 1))
+               for i in range(390)]
+    base = tempfile.mkdtemp(prefix="sensor-")
+    lake, out = f"{base}/lake", f"{base}/out"
+
+    def deliver(rows):
+        spark.createDataFrame(rows, SENSOR_SAMPLE).coalesce(1).write.mode("append").parquet(f"{lake}/sensor_samples.parquet")
+        hol, meta = dims(spark)
+        query = start_featurize_stream(spark, sensor_reading_stream(spark, lake), hol, meta, out, "sensor")
+        query.awaitTermination()
+        assert query.exception() is None
+        return read_all_windows(spark, meta, out)
+
+    first = [s for i, s in enumerate(samples[:301]) if i not in (10, 299)]
+    deliver(first)
+    got = deliver([samples[299], *samples[301:]])
+    hol, meta = dims(spark)
+    rows = sensor_readings(spark.createDataFrame([s for i, s in enumerate(samples) if i != 10], SENSOR_SAMPLE))
+    slots = enrich.feature_columns(slot_totals(rows), hol, "sensor")
+    want = enrich.attach_location(win.sliding_windows(slots.select("dataid", "local_15min", *FEATURES)), enrich.metadata_dedup(meta))
+    want = want.select(*win.WINDOW_COLUMNS)
+    assert got.count() == 130 - 95
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert sinks.read_late_readings(spark, out).count() == 0
+    after = deliver([samples[10]])
+    assert after.exceptAll(want).count() == 0 and want.exceptAll(after).count() == 0
+    assert [(r.grid, r.readings) for r in sinks.read_late_readings(spark, out).collect()] == [(samples[10][3], 1)]
+
+
+def test_table_of_new_keys_delivers_each_key_once(spark):
+    base = tempfile.mkdtemp(prefix="tail-")
+    replica, side = f"{base}/usage_replica.parquet", f"{base}/new_keys.parquet"
+    upsert(spark, readings(spark, "a", 0, 5), replica, new_keys_path=side)
+    assert stream_interval_readings(spark, base, "new_keys", f"{base}/out").count() == 5
+    upsert(spark, readings(spark, "a", 3, 5), replica, new_keys_path=side)  # two corrections, three new keys
+    got = stream_interval_readings(spark, base, "new_keys", f"{base}/out")
+    assert (got.count(), got.select("local_15min").distinct().count()) == (8, 8)
