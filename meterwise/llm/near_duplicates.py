@@ -8,10 +8,13 @@ to their weighted Jaccard similarity.  The time limit is set so that a document
 gets about the same number of darts whatever its length, and a long document's
 elements are mostly passed over with one comparison.
 
-Documents that agree in a whole band of coordinates meet in a bucket.  There,
-each is compared with the bucket's leaders, the documents found so far that
-resemble no earlier leader, so large groups of copies cost a comparison for each
-member rather than for each pair.  Connected documents form a class.
+Documents that agree in a whole band of coordinates meet in a bucket.  Connected
+documents form a class, so two members of a bucket are compared unless they are
+connected already: each meets the bucket's leaders first, the documents that
+resembled no earlier one, and large groups of copies cost a comparison for each
+member rather than for each pair.  A large bucket is split into parts; once these
+are connected as far as their leaders resemble each other, the members outside its
+largest class are compared with all others.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.session import checkpointed
@@ -33,7 +36,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
 #: Coordinates of a signature; those beyond the bands sharpen the estimate.
 COORDINATES = 256
-#: Members of a bucket that one task compares before their leaders meet.
+#: Members of a bucket that one task compares with each other, about.
 BUCKET_ROWS = 2000
 #: The estimate that counts as ``SIMILARITY``: a standard error less, so that most
 #: pairs at the very limit are found.
@@ -132,36 +135,43 @@ def _sign(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatc
                     names=[key, "print_a", "print_b", "signature", "bands"])
 
 
+def _alike(known: np.ndarray, rows: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Those of ``rows`` whose signatures in ``known`` resemble ``own``."""
+    least = ESTIMATE + (1 - ESTIMATE) / 256  # with the chance matches
+    return rows[(known[rows] == own).mean(axis=1) >= least] if len(rows) else rows
+
+
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each bucket's members, which come sorted, with the bucket's leaders.
+    """Compare the members of each part of a bucket, which come sorted.
 
-    A member that resembles no leader becomes one and is linked to itself, with its
-    signature.  Others are linked to the leaders they resemble, but only once to
-    those that are connected already, so there are no more links than members.
+    A member that resembles no earlier one becomes a leader and is linked to itself,
+    with its signature.  Others are linked to one of each group of connected members
+    that they resemble.
     """
-    least = ESTIMATE + (1 - ESTIMATE) / 256  # with the chance matches
-    bucket, leaders, known = None, [], np.zeros((16, COORDINATES), np.uint8)
-    group = np.zeros(16, np.int64)  # of each leader, the same for connected ones
+    bucket, members, known = None, [], np.zeros((16, COORDINATES), np.uint8)
+    group = np.zeros(16, np.int64)  # of each member, the same for connected ones
+    leads = np.zeros(16, bool)
     for batch in batches:
         out: list[tuple] = []
         for b, part, member, signature in zip(*(c.to_pylist() for c in batch.columns)):
             if (b, part) != bucket:
-                bucket, leaders = (b, part), []
+                bucket, members = (b, part), []
+            n = len(members)
+            if n == len(known):
+                known, group, leads = (np.concatenate([x, np.zeros_like(x)]) for x in (known, group, leads))
             own = np.frombuffer(signature, np.uint8)
-            alike = np.flatnonzero((known[: len(leaders)] == own).mean(axis=1) >= least) if leaders else ()
-            if len(alike):
-                groups, one_of_each = np.unique(group[alike], return_index=True)
-                out += [(b, member, leaders[i], None) for i in alike[one_of_each]]
-                if len(groups) > 1:
-                    group[np.isin(group, groups)] = groups[0]
-                continue
-            if len(leaders) == len(known):
-                known = np.concatenate([known, np.zeros_like(known)])
-                group = np.concatenate([group, np.zeros_like(group)])
-            known[len(leaders)] = own
-            group[len(leaders)] = len(leaders)
-            leaders.append(member)
-            out.append((b, member, member, signature))
+            alike = _alike(known, np.flatnonzero(leads[:n]), own)
+            # then those that the leaders found don't connect already
+            others = np.flatnonzero(~leads[:n] & ~np.isin(group[:n], group[alike]))
+            alike = np.concatenate([alike, _alike(known, others, own)])
+            groups, one_of_each = np.unique(group[alike], return_index=True)
+            out += [(b, member, members[i], None) for i in alike[one_of_each]]
+            if len(groups) > 1:
+                group[:n][np.isin(group[:n], groups)] = groups[0]
+            known[n], group[n], leads[n] = own, groups[0] if len(groups) else n, not len(groups)
+            members.append(member)
+            if leads[n]:
+                out.append((b, member, member, signature))
         columns = list(zip(*out)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int64()), pa.array(columns[1], batch.schema.field(2).type),
@@ -177,6 +187,65 @@ def _links(members: DataFrame) -> DataFrame:
             .mapInArrow(_link, f"bucket long, member {kind}, leader {kind}, signature binary"))
 
 
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the classes of members that resemble each other.
+
+    In each meeting the members that ``stay`` come first; all that follow are
+    compared with those of other classes, unless these are connected by then.
+    """
+    meeting, known, roots = None, [], []
+    for batch in batches:
+        out: list[tuple] = []
+        for *here, stays, root, signature in zip(*(c.to_pylist() for c in batch.columns)):
+            if here != meeting:
+                meeting, known, roots = here, [], []
+            own = np.frombuffer(signature, np.uint8)
+            if stays:
+                known.append(own)
+                roots.append(root)
+                continue
+            if isinstance(known, list):
+                number = {r: i for i, r in enumerate(dict.fromkeys(roots))}
+                known, place = np.array(known), np.array([number[r] for r in roots], np.int64)
+                group = np.arange(len(number))  # of each class, the same for connected ones
+            mine = number.setdefault(root, len(number))
+            if mine == len(group):
+                group = np.append(group, mine)
+            for i in _alike(known, np.flatnonzero(group[place] != group[mine]), own):
+                if group[place[i]] != group[mine]:
+                    out.append((root, roots[i]))
+                    group[group == group[place[i]]] = group[mine]
+        yield pa.RecordBatch.from_arrays([pa.array(c, batch.schema.field("root").type) for c in list(zip(*out)) or [()] * 2],
+                                         names=["member", "leader"])
+
+
+def _links_across(members: DataFrame) -> DataFrame:
+    """Links between the classes that members of a bucket have so far, from
+    ``members`` (bucket, root, member, signature).
+
+    Whoever is outside the bucket's largest class meets all its members, in blocks
+    of bounded size.
+    """
+    kind = members.schema["root"].dataType.simpleString()
+    largest = (members.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("members"),
+                                      (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0"))
+    parts, blocks = (F.ceil(F.col(c) / BUCKET_ROWS) for c in ("members", "outside"))
+    draw = F.xxhash64("member")
+    known = members.join(largest, "bucket")
+
+    def all_of(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+
+    staying = known.where("root != largest").select(
+        "bucket", all_of(parts).alias("part"), F.pmod(draw, blocks).alias("block"), F.lit(True).alias("stays"), "root", "signature")
+    coming = known.select(
+        "bucket", F.pmod(draw, parts).alias("part"), all_of(blocks).alias("block"), F.lit(False).alias("stays"), "root", "signature")
+    return (staying.union(coming).repartition("bucket", "part", "block")
+            .sortWithinPartitions("bucket", "part", "block", F.desc("stays"))
+            .mapInArrow(_connect, f"member {kind}, leader {kind}"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest member of each one's connected component, as ``member`` and ``root``.
 
@@ -241,6 +310,13 @@ def find_classes(documents: DataFrame, key: str = "doc_id", text: str = "text")
     links = within.select("member", "leader").union(across.select("member", "leader"))
 
     roots = components(links)
+    if not split.isEmpty():
+        known = (members.join(split, "bucket", "left_semi").join(roots, "member", "left")
+                 .select("bucket", "member", "signature", F.coalesce("root", "member").alias("root")))
+        higher = components(_links_across(checkpointed(known)))
+        # only roots are linked, and they have no row in roots
+        roots = (roots.join(higher.select(F.col("member").alias("root"), F.col("root").alias("higher")), "root", "left")
+                 .select("member", F.coalesce("higher", "root").alias("root")).union(higher))
     classes = checkpointed(
         copies.join(roots.withColumnRenamed("member", "first"), "first", "left")
         .select("member", F.coalesce("root", "first").alias("class_id")))

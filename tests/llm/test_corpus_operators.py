@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -139,6 +140,36 @@ def test_large_group_of_copies(spark, monkeypatch):
     assert {(r.class_id, r.class_size) for r in out} == {(0, 150)}
 
 
+def _joined(n, pairs):
+    """The smallest member of each one's connected component."""
+    root = list(range(n))
+    for a, b in pairs:
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    return dict(enumerate(root))
+
+
+def test_copies_that_resemble_only_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 20)
+    rng = random.Random(7)
+    base = _text(rng, 600).split()
+    texts = [" ".join(base)]
+    for i in range(300):
+        changed = list(base)
+        for at in rng.sample(range(0, 600, 5), 10):  # a similarity of 0.846 to the original, of 0.71 to each other
+            changed[at] = f"other{i}"
+        texts.append(" ".join(changed))
+    signed = pa.Table.from_batches(near_duplicates._sign(iter([pa.record_batch({"doc_id": range(301), "text": texts})]), "doc_id"))
+    bands = np.array(signed["bands"].to_pylist())
+    signatures = np.array([np.frombuffer(x, np.uint8) for x in signed["signature"].to_pylist()])
+    least = near_duplicates.ESTIMATE + (1 - near_duplicates.ESTIMATE) / 256
+    wanted = _joined(301, [(a, b) for a, b in combinations(range(301), 2)
+                           if (bands[a] == bands[b]).any() and (signatures[a] == signatures[b]).mean() >= least])
+    assert sum(r == 0 for r in wanted.values()) >= 299
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.find_classes(docs).collect()} == wanted
+
+
 def test_near_duplicates_of_odd_texts(spark):
     rows = [*enumerate(ODD), (None, "one"), (3, "one")]
     out = near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
