@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pkgutil import get_data
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,12 @@ COVERAGE = 0.8
 #: Words of a passage for each word of the license, to allow for additions.
 STRETCH = 1.25
 
+#: Licenses whose whole text is a file in ``license_texts``.
+_WHOLE = ("Apache-2.0", "CC0-1.0", "MPL-2.0", "Unlicense")
+
 #: Common licenses and notices: the name, then the text.
 LICENSES = {
+    "Reserved rights notice": "All rights reserved",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
@@ -66,6 +71,7 @@ LICENSES = {
     "CC BY header": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "MPL header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    **{name: get_data(__package__, f"license_texts/{name}.txt").decode() for name in _WHOLE},
 }
 
 

@@ -201,6 +201,17 @@ def test_licenses_with_changed_words(spark):
     assert 0.9 < whole.coverage < 1 and texts[0][whole.start: whole.end].split()[-1].startswith("SOFTWARE")
 
 
+def _found(*texts):
+    scanner = licenses.Scanner(licenses.LICENSES, licenses.COVERAGE)
+    return sorted((i, name, share, texts[i][a:b]) for i, name, share, a, b in scanner.scan(pa.array(texts)))
+
+
+def test_reserved_rights_and_whole_licenses():
+    assert _found("Some text. All rights reserved.") == [(0, "Reserved rights notice", 1, "All rights reserved")]
+    for name in ("Apache-2.0", "CC0-1.0", "Unlicense", "MPL-2.0"):
+        assert (name, 1) in [x[1:3] for x in _found("Some text. " + licenses.LICENSES[name])]
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] x [/INST]", "<|end|>", "<\\|end|>", "<\\\\s> <s>", "[\\INST]", "<", "\\", "<<|", "[[/INST]"])
 def test_escape_is_reversible(text):
     safe = chat_template.escape(text)
