@@ -144,6 +144,7 @@ class Scanner:
         chars = None
         for name, template, member in zip(self.names, self.templates, self.member):
             width = int(len(template) * STRETCH) + 1
+            times = np.bincount(np.searchsorted(self.vocabulary, template), minlength=len(self.vocabulary) + 1)
             sums = np.concatenate([[0], np.cumsum(member[known])])
             ends = np.minimum(np.arange(len(h)) + width, words.first[owner + 1])
             held = sums[ends] - sums[:-1]
@@ -154,18 +155,38 @@ class Scanner:
                 near = open_[: np.searchsorted(open_, open_[0] + width)]
                 start = int(near[held[near].argmax()]) if tried < near[0] else int(near[0])
                 tried = int(near[-1])
+                # words in common, however ordered; each step of the window adds one at most
+                common = np.minimum(np.bincount(known[start: ends[start]], minlength=len(times)), times).sum()
+                if common < self.coverage * len(template):
+                    open_ = open_[(open_ < start) | (common + ends[open_] - ends[start] >= self.coverage * len(template))]
+                    continue
                 pairs = align(list(h[start: ends[start]]), template)
                 share = len(pairs) / len(template)
                 if share < self.coverage:
                     open_ = open_[open_ != start]
                 else:
+                    # a window that begins with the passage may hold more of it
+                    while pairs[0][0]:
+                        again = start + pairs[0][0]
+                        better = align(list(h[again: ends[again]]), template)
+                        if len(better) <= len(pairs):
+                            break
+                        start, pairs = again, better
+                    share = len(pairs) / len(template)
                     if chars is None:
                         chars = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     text = int(owner[start])
                     begin = chars[words.offsets[text]]
                     yield text, name, share, int(chars[words.start[first]] - begin), int(chars[words.end[last]] - begin)
-                    open_ = open_[open_ > last]
+                    # what begins before the passage may be another one that ends there
+                    low = max(0, first - width)
+                    ends[low: first] = np.minimum(ends[low: first], first)
+                    ends[first: last + 1] = first
+                    held[low: last + 1] = sums[ends[low: last + 1]] - sums[low: last + 1]
+                    before = low + np.flatnonzero((held[low: first] >= self.coverage * len(template)) & member[known[low: first]])
+                    open_ = np.concatenate([open_[open_ < low], before, open_[open_ > last]])
+                    tried = -1
 
 
 def scan_licenses(documents: DataFrame, licenses: dict[str, str] | None = None, coverage: float = COVERAGE,

@@ -212,6 +212,12 @@ def test_reserved_rights_and_whole_licenses():
         assert (name, 1) in [x[1:3] for x in _found("Some text. " + licenses.LICENSES[name])]
 
 
+def test_changed_notice_just_before_another():
+    first, second = "Released under an MIT License", "released under the MIT License"
+    for texts in ((first, second), (second, first), (first, first, second)):
+        assert sorted(x[2:] for x in _found(" and ".join(texts))) == sorted((0.8 if t == first else 1, t) for t in texts)
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] x [/INST]", "<|end|>", "<\\|end|>", "<\\\\s> <s>", "[\\INST]", "<", "\\", "<<|", "[[/INST]"])
 def test_escape_is_reversible(text):
     safe = chat_template.escape(text)
