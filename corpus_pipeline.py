@@ -21,7 +21,10 @@ def _with_text(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: no text, or no letter in it."""
-    found = language.identify(_with_text(docs), queries.language_model(docs), keep=["document"])
+    model = queries.language_model(docs)
+    if not model.languages:  # nothing to learn from, and every text would be undetermined
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(_with_text(docs), model, keep=["document"])
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("document.*")
 
 

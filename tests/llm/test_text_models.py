@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from meterwise.llm import language, quality, toxicity
 
 ODD = [(900, None), (901, ""), (902, " \n "), (903, "12345 !!"), (904, "word " * 30_000), (905, "ß"), (905, "ß")]
@@ -42,6 +43,11 @@ def test_texts_without_a_letter_have_no_language(spark):
     assert {r.lang_pred for r in language.identify(_odd(spark), empty).collect()} == {"und"}
 
 
+def test_corpus_without_language_labels_keeps_its_texts(spark):
+    docs = _odd(spark).selectExpr("*", "CAST(NULL AS string) AS lang")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [904, 905, 905]
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     docs = _texts(spark)
     model = toxicity.fit(docs, docs.where("doc_id >= 40"))
