@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 #: Rows that a classifier learns from, for each class at most (on average).
 ROWS_PER_CLASS = 6000
-#: Classes that a classifier learns at most, the most frequent ones.
-MAX_CLASSES = 200
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -35,8 +33,6 @@ def class_sample(rows: DataFrame, label: str, key: str, per_class: int = ROWS_PE
     decides row by row, so nothing is sorted or shuffled by size.
     """
     known = rows.where(F.col(label).isNotNull())
-    counts = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(MAX_CLASSES).collect()
-    if not counts:
-        return known.limit(0)
-    share = F.create_map(*[F.lit(x) for c in counts for x in (c[label], min(1.0, per_class / c["count"]))])
-    return known.where(_draw(F.col(key)) < F.coalesce(F.try_element_at(share, F.col(label)), F.lit(0.0)))
+    shares = known.groupBy(F.col(label).alias("class of share")).agg((per_class / F.count("*")).alias("share of class"))
+    return (known.join(F.broadcast(shares), F.col(label) == F.col("class of share"))
+            .where(_draw(F.col(key)) < F.col("share of class")).select(*known.columns))

@@ -36,6 +36,11 @@ def test_languages(spark):
     assert all(r.lang == r.lang_pred and r.score == "kept" for r in out.collect())
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text ', id) AS text", "concat('language ', id) AS lang")
+    assert len(language.fit(docs).languages) == 300
+
+
 def test_texts_without_a_letter_have_no_language(spark):
     out = language.identify(_odd(spark), language.fit(_texts(spark))).collect()
     assert [r.lang_pred == "und" for r in sorted(out, key=lambda r: r.doc_id)] == [True] * 4 + [False] * 3
