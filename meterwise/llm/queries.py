@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterwise.sources.lake import read_table
 
 from . import (bit_sliced, chat_template, language, licenses, mixing, near_duplicates, neighbours, packing, quality,
-               toxicity)
+               repeats, toxicity)
 from .sampling import fold
 
 
@@ -101,3 +101,23 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def license_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Every license text or notice in the documents."""
     return licenses.scan_licenses(read_table(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "repeats")
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (SELECT doc_id, coalesce(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), []) AS words FROM documents),
+starts AS (SELECT doc_id, i, md5(array_to_string(words[i:i + 34], ' ')) AS passage
+           FROM texts, unnest(range(1, len(words) - 33)) AS t(i)),
+again AS (SELECT passage FROM starts GROUP BY passage HAVING count(*) > 1),
+covered AS (SELECT DISTINCT doc_id, i + k AS i FROM starts JOIN again USING (passage), range(35) AS t(k)),
+kept AS (SELECT doc_id, string_agg(words[i], ' ' ORDER BY i) AS text, count(*) AS n
+         FROM (SELECT doc_id, words, unnest(range(1, len(words) + 1)) AS i FROM texts) ANTI JOIN covered USING (doc_id, i)
+         GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, CAST(len(words) - coalesce(n, 0) AS BIGINT) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)"""

@@ -8,7 +8,7 @@ and the like cost no loop per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+#: Bytes of words that are whatever stands between ASCII blanks.
+NOT_BLANK = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -92,11 +94,23 @@ class Words:
         return mix((self._sums[end] - self._sums[self.start]) * down[self.start])
 
 
-def find_words(column: pa.Array) -> Words:
-    """Locate the words of each text of ``column``; a null text has none."""
-    data, offsets = utf8(pc.utf8_lower(column))
+def run_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes runs of words, given as arrays of their first and
+    (exclusive) last positions in ``hashes``."""
+    up, down = _power_tables(len(hashes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+    return lambda first, last: mix((sums[last] - sums[first]) * down[first])
+
+
+def find_words(column: pa.Array, word_bytes: np.ndarray | None = None) -> Words:
+    """Locate the words of each text of ``column``; a null text has none.
+
+    With ``word_bytes`` (for each byte, whether it belongs to a word) texts are
+    taken as they are, not in lower case.
+    """
+    data, offsets = utf8(pc.utf8_lower(column) if word_bytes is None else column)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IS_WORD[data]
+    inside[:-1] = (_IS_WORD if word_bytes is None else word_bytes)[data]
     before = np.concatenate([[False], inside[:-1]])
     before[offsets] = False  # a text never continues the word before it
     starts = np.flatnonzero(inside & ~before)
