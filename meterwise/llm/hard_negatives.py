@@ -29,6 +29,7 @@ from .vectors import complete
 
 #: Anchors and candidates that meet in one task.
 ANCHOR_ROWS, CANDIDATE_ROWS = 10_000, 10_000
+SALTS = 64
 #: Scores computed at a time.
 SCORES_AT_ONCE = 4_000_000
 #: Components below this are packed into doubles.
@@ -165,11 +166,13 @@ def _best(anchors: DataFrame, candidates: DataFrame, group: list[str], k: int, s
     def size(rows: DataFrame, most: int, name: str) -> DataFrame:
         return rows.groupBy(*group).agg(F.ceil(F.count("*") / most).cast("int").alias(name))
 
-    grid = size(anchors, ANCHOR_ROWS, "down").join(size(candidates, CANDIDATE_ROWS, "across"), group)
+    # the grid's sizes are looked up in several tasks for each group, which may hold all rows
+    grid = (size(anchors, ANCHOR_ROWS, "down").join(size(candidates, CANDIDATE_ROWS, "across"), group)
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
 
     def dealt(rows: DataFrame, asks: bool) -> DataFrame:
         own, all_of = ("down", "across") if asks else ("across", "down")
-        placed = rows.join(grid, group).select(
+        placed = rows.withColumn("salt", F.pmod(F.xxhash64("print"), F.lit(SALTS)).cast("int")).join(grid, [*group, "salt"]).select(
             "*", F.pmod(F.xxhash64("id"), own).alias("own part"), F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias("other part"))
         cell = ("own part", "other part") if asks else ("other part", "own part")
         return placed.select(F.xxhash64(*group, *[F.col(c).cast("long") for c in cell]).alias("cell"), F.lit(asks).alias("asks"),
