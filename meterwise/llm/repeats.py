@@ -14,12 +14,14 @@ passage in a million documents costs a row for each of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterwise.session import checkpointed
 
@@ -44,9 +46,9 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def _anchored(texts: pa.Array, least: int) -> tuple[np.ndarray, list[pa.Array]]:
-    """Groups of neighbouring windows with the same anchor: each one's text, and
-    the columns at, anchor, extent and windows."""
+def _anchored(texts: pa.Array, least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Groups of neighbouring windows with the same anchor: each one's text, first
+    word, number of windows, anchor and a hash of all its words."""
     words = find_words(texts, NOT_BLANK)
     hashed = run_hasher(words.hashes())
     n = len(words.start)
@@ -56,52 +58,71 @@ def _anchored(texts: pa.Array, least: int) -> tuple[np.ndarray, list[pa.Array]]:
     within = starts + least <= words.first[owner + 1]
     starts, owner = starts[within], owner[within]
     if not len(starts):
-        return starts, [pa.array([], t) for t in (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+        return starts, [starts] * 4
     seeds = hashed(np.arange(n - seed + 1), np.arange(seed, n + 1))
     anchor = _lowest(seeds, least - seed + 1)[starts]
     first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     last = np.append(first[1:], len(starts)) - 1
-    extent = hashed(starts[first], starts[last] + least) + (last - first).astype(np.uint64)
-    windows = hashed(starts, starts + least).view(np.int64)
-    return owner[first], [
-        pa.array((starts - words.first[owner])[first].astype(np.int32)),
-        pa.array(seeds[anchor[first]].view(np.int64)), pa.array(extent.view(np.int64)),
-        pa.ListArray.from_arrays(pa.array(np.append(first, len(starts)).astype(np.int32)), pa.array(windows))]
+    extent = hashed(starts[first], starts[last] + least)
+    return owner[first], [(starts - words.first[owner])[first], last - first + 1,
+                          seeds[anchor[first]].view(np.int64), extent.view(np.int64)]
 
 
-def _seeds(documents: DataFrame, least: int) -> DataFrame:
-    """Every group of windows of every document, by the document's hashes a and b."""
+def _windows(texts: pa.Array, groups: pa.Array, least: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The windows of some groups: each one's text, first word, anchor, hash, and
+    the places where its group occurs."""
+    words = find_words(texts, NOT_BLANK)
+    hashed = run_hasher(words.hashes())
+    owner = np.repeat(np.arange(len(texts)), groups.value_lengths().to_numpy(zero_copy_only=False))
+    at, n, anchor, places = (x.to_numpy(zero_copy_only=False) for x in groups.flatten().flatten())
+    owner, anchor, places, shift = (np.repeat(x, n) for x in (owner, anchor, places, at - np.cumsum(n) + n))
+    at = np.arange(len(shift)) + shift
+    starts = words.first[owner] + at
+    return owner, [at, anchor, hashed(starts, starts + least).view(np.int64), places]
+
+
+def _for_each_text(documents: DataFrame, compute: Callable[..., tuple[np.ndarray, list[np.ndarray]]], columns: str) -> DataFrame:
+    """New rows with the hashes a and b of the document that each comes from.
+
+    ``compute`` takes the text and any further columns, and returns each new row's
+    place among them and its values for ``columns``.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(f"a long, b long, {columns}"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in batches_of_texts(batch.column(2)):
                 part = batch.slice(begin, end - begin)
-                owner, columns = _anchored(part.column(2), least)
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)), *columns],
-                                                 names=["a", "b", "at", "anchor", "extent", "windows"])
+                owner, found = compute(*part.columns[2:])
+                hashes = [part.column(i).take(pa.array(owner, pa.int64())) for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*hashes, *(pa.array(x, f.type) for x, f in zip(found, list(schema)[2:]))], schema=schema)
 
-    return documents.select("a", "b", "text").mapInArrow(
-        run, "a long, b long, at int, anchor long, extent long, windows array<long>")
+    return documents.mapInArrow(run, f"a long, b long, {columns}")
 
 
 def _repeated(documents: DataFrame, least: int) -> DataFrame:
     """Matches (a, b, first, last), as ranges of word positions."""
-    seeds = _seeds(documents, least)
-    shared = (seeds.groupBy("anchor").agg(F.count("*").alias("places"), F.min("extent").alias("low"), F.max("extent").alias("high"))
-              .where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
-    # windows are needed further only where the places of an anchor differ
-    found = checkpointed(seeds.join(shared, "anchor").select(
-        "a", "b", "at", "anchor", "extent", "differ", F.size("windows").alias("n"), F.when(F.col("differ"), F.col("windows")).alias("windows")))
-
-    extents = checkpointed(found.where("differ").groupBy("anchor", "extent").agg(
-        F.count("*").alias("places"), F.first(F.struct("a", "b", "at", "windows")).alias("one")))
-    agreed = found.where("NOT differ").union(
-        found.where("differ").join(extents.where("places > 1").select("anchor", "extent"), ["anchor", "extent"], "left_semi")
-        .select(*found.columns))
-    windows = extents.select("anchor", "places", "one.a", "one.b", "one.at", F.posexplode("one.windows").alias("i", "window"))
-    again = windows.groupBy("anchor", "window").agg(F.sum("places").alias("all")).where("all > 1").select("anchor", "window")
-    single = windows.where("places = 1").join(again, ["anchor", "window"], "left_semi")
-    return (agreed.select("a", "b", F.col("at").alias("first"), (F.col("at") + F.col("n") + (least - 1)).alias("last"))
-            .union(single.select("a", "b", (F.col("at") + F.col("i")).alias("first"), (F.col("at") + F.col("i") + least).alias("last"))))
+    documents = documents.select("a", "b", "text")
+    seeds = _for_each_text(documents, lambda texts: _anchored(texts, least), "at int, n int, anchor long, extent long")
+    # stored, as Spark splits a crowded anchor only in a join of two shuffled tables
+    shared = checkpointed(
+        seeds.groupBy("anchor").agg(F.count("*").alias("places"), F.min("extent").alias("low"), F.max("extent").alias("high"))
+        .where("places > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
+    found = checkpointed(seeds.join(shared, "anchor"))
+
+    differ = found.where("differ")
+    kinds = checkpointed(differ.groupBy("anchor", "extent").agg(
+        F.count("*").alias("places"), F.min(F.struct("a", "b", "at", "n")).alias("one")))
+    whole = found.where("NOT differ").select("a", "b", "at", "n").union(
+        differ.join(kinds.where("places > 1").select("anchor", "extent"), ["anchor", "extent"], "left_semi").select("a", "b", "at", "n"))
+
+    # where the places of an anchor differ, one of each kind shows its windows
+    groups = kinds.groupBy("one.a", "one.b").agg(F.collect_list(F.struct("one.at", "one.n", "anchor", "places")).alias("groups"))
+    windows = _for_each_text(documents.join(groups, ["a", "b"]), lambda texts, groups: _windows(texts, groups, least),
+                             "at int, anchor long, window long, places long")
+    again = checkpointed(windows.groupBy("anchor", "window").agg(F.sum("places").alias("all")).where("all > 1").select("anchor", "window"))
+    part = windows.where("places = 1").join(again, ["anchor", "window"], "left_semi").select("a", "b", "at", F.lit(1).alias("n"))
+    return whole.union(part).select("a", "b", F.col("at").alias("first"), (F.col("at") + F.col("n") + (least - 1)).alias("last"))
 
 
 def _cut(texts: pa.Array, matches: pa.Array) -> list[pa.Array]:
