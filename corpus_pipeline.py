@@ -34,22 +34,31 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.detect(_with_text(docs), model, keep=["document"]).where("toxicity < 0.5").select("document.*")
 
 
-def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near duplicates, the one with the smallest id.
+def _named(docs: DataFrame) -> DataFrame:
+    """Each document with a number that follows from its id and text.  Ids may be
+    missing or repeated; rows with the same number are the same document."""
+    return _with_text(docs).withColumn("row", F.xxhash64("document.doc_id", "text"))
+
+
+def _once(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``rows`` with one row for each number; ``counts`` tells which are repeated."""
+    return rows if counts.where("n > 1").isEmpty() else rows.dropDuplicates(["row"])
 
-    Of repeated rows one stays.  Documents without an id all stay.
-    """
-    classes = checkpointed(near_duplicates.find_classes(docs))
-    kept = docs.join(classes.where("class_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-    if classes.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of every class of near duplicates, and of repeated rows one."""
+    rows = _named(docs)
+    classes = near_duplicates.find_classes(rows, key="row").where("class_id = row")
+    kept = checkpointed(classes.groupBy("row").agg(F.count("*").alias("n")))
+    return _once(rows.join(kept, "row", "left_semi"), kept).select("document.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that sources have their target shares."""
-    mix = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    return (_with_text(docs).alias("d").join(mix.alias("m"), F.col("d.document.doc_id").eqNullSafe(F.col("m.doc_id")))
+    rows = _named(docs)
+    mix = mixing.mix(rows.select("row", "text", "document.source"), key="row")
+    copies = checkpointed(mix.groupBy("row").agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("n")))
+    return (_once(rows, copies).join(copies.where("copies > 0"), "row")
             .select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*"))
 
 

@@ -38,9 +38,9 @@ BANDS, BAND_ROWS = 24, 6
 COORDINATES = 256
 #: Members of a bucket that one task compares with each other, about.
 BUCKET_ROWS = 2000
-#: The estimate that counts as ``SIMILARITY``: a standard error less, so that most
-#: pairs at the very limit are found.
-ESTIMATE = SIMILARITY - (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
+#: The estimate that counts as ``SIMILARITY``: one and a half standard errors less,
+#: so that nine of ten pairs at the very limit are found.
+ESTIMATE = SIMILARITY - 1.5 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 #: Texts signed together, at most; short ones get many darts for each word.
 TEXTS_AT_ONCE = 32
 
@@ -58,9 +58,9 @@ def _elements(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = find_words(texts)
     h, count = words.hashes(), np.diff(words.first)
-    run = np.zeros(len(h), np.uint64)
+    run, ahead = np.zeros(len(h), np.uint64), np.append(h, np.zeros(RUN, np.uint64))
     for i in range(RUN):
-        run[: len(h) - i] = (run[: len(h) - i] + h[i:]) * _GOLDEN
+        run = (run + ahead[i: i + len(h)]) * _GOLDEN
     whole = np.flatnonzero((np.arange(len(h)) + RUN <= np.repeat(words.first[1:], count)))
     owner, run = [words.text[whole]], [run[whole]]
     short = np.flatnonzero(count < RUN)

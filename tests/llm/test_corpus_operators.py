@@ -170,6 +170,35 @@ def test_copies_that_resemble_only_their_original(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_duplicates.find_classes(docs).collect()} == wanted
 
 
+def test_short_texts_alone_and_together():
+    """A text of few words has the same signature whatever is signed with it."""
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in range(7)]
+    alone = [near_duplicates.signatures(pa.array([t])) for t in texts]
+    for a in range(7):
+        for b in range(a + 1, 8):
+            times, prints = near_duplicates.signatures(pa.array(texts[a:b]))
+            assert (times == np.concatenate([x[0] for x in alone[a:b]])).all()
+            assert (prints == np.concatenate([x[1] for x in alone[a:b]])).all()
+
+
+@pytest.mark.parametrize(("similarity", "least"), [(0.8, 0.9), (0.85, 0.97), (0.9, 1), (0.95, 1)])
+def test_near_copies_are_found_by_similarity(spark, similarity, least):
+    rng = random.Random(int(similarity * 100))
+    texts = []
+    for _ in range(150):
+        base = _text(rng, 600).split()
+        changed = list(base)
+        # a word changed far from others changes five of 596 runs on either side
+        for at in rng.sample(range(5, 595, 5), round((1 - similarity) / (1 + similarity) * 596 / 5 - 0.5)):
+            changed[at] = "changed"
+        texts += [" ".join(base), " ".join(changed)]
+    out = near_duplicates.find_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    classes = {r.doc_id: r.class_id for r in out.collect()}
+    found = sum(classes[i] == classes[i + 1] for i in range(0, 300, 2))
+    assert found >= least * 150
+    assert len(set(classes.values())) == 300 - found
+
+
 def test_near_duplicates_of_odd_texts(spark):
     rows = [*enumerate(ODD), (None, "one"), (3, "one")]
     out = near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
