@@ -56,6 +56,11 @@ def baseline_model() -> bytes:
     ])
 
 
+def share_model() -> bytes:
+    """Fixed shares of the slot total: appliance ``a`` gets ``total * (a + 1) / 64``."""
+    return linear_model([("total", 0.0, [(a + 1) / 64 for a in range(len(APPLIANCES))])])
+
+
 def linear_loader(artifact: bytes):
     body = json.loads(bytes(artifact).decode("utf-8"))
     if body.get("format") != LINEAR_FORMAT:

@@ -91,13 +91,13 @@ def feature_columns(df: DataFrame, dates: DataFrame, profile="interval") -> Data
     """Add the nine model features (as floats) to slot totals.
 
     Calendar features and the holiday flag use the slot label in UTC;
-    temperature and dew point are the profile's placeholders; ``total`` is
-    the slot total.  Values are not scaled.
+    temperature and dew point are those that ``df`` has, else the profile's
+    placeholders; ``total`` is the slot total.  Values are not scaled.
     """
     prof = resolve_profile(profile)
     flagged = holiday_flag(df, dates)
     derived = {**calendar_columns(), **weather_columns(prof),
-               "is_holiday": F.col("is_holiday"), "total": F.col("total")}
+               **{f: F.col(f) for f in ("is_holiday", "total", "temperature", "dewPoint") if f in flagged.columns}}
     keep = [c for c in flagged.columns if c not in FEATURES]
     return flagged.select(*keep, *[derived[f].cast("float").alias(f) for f in FEATURES])
 

@@ -134,3 +134,11 @@ def usage_rows(scored: DataFrame, profile="interval", keep_window_start: bool =
     return ex.select(*cols, prediction_time().alias("time"),
                      appliance_name("appliance_id").alias("appliance_name"),
                      clamp_usage().alias("usage"), "city", "state")
+
+
+def slot_estimates(scored: DataFrame) -> DataFrame:
+    """Every slot's estimates for all appliances, once, at the slot's own time, from
+    scored windows with ``slot_times`` and ``counted`` (see ``covering_windows``)."""
+    step = scored.select("dataid", "slot_times", "counted", F.posexplode(PREDICTIONS).alias("timestep", "estimates"))
+    return (step.filter(F.col("timestep") >= F.size("slot_times") - F.col("counted"))
+            .select("dataid", F.get("slot_times", F.col("timestep")).alias("local_15min"), "estimates"))

@@ -98,20 +98,22 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
                     *_location(rows), "feature_vector"))
 
 
+def newest_slots(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
+    """Each meter's newest ``size`` rows (a per-group limit ahead of the shuffle)."""
+    newest = Window.partitionBy("dataid").orderBy(F.col("local_15min").desc())
+    return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size).drop("_rn")
+
+
 def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
     """Each meter's most recent full window; meters with fewer rows emit none.
 
-    Only the newest ``size`` rows of each meter are kept (Spark plans this as
-    a per-group limit ahead of the shuffle), so the grouped array is bounded
-    by ``size`` however long a meter's history is.
+    Only the newest ``size`` rows of each meter are kept, so the grouped array
+    is bounded by ``size`` however long a meter's history is.
     """
-    newest = Window.partitionBy("dataid").orderBy(F.col("local_15min").desc())
-    recent = (rows.withColumn("_rn", F.row_number().over(newest))
-              .filter(F.col("_rn") <= size))
     loc = _location(rows)
     item = F.struct(F.col("local_15min").alias("ts"), *[F.col(c).alias(c) for c in loc],
                     _vector().alias("vec"))
-    grouped = (recent.groupBy("dataid")
+    grouped = (newest_slots(rows, size).groupBy("dataid")
                .agg(F.sort_array(F.collect_list(item)).alias("_w"))
                .filter(F.size("_w") == size))
     first = F.col("_w")[0]
@@ -121,19 +123,27 @@ def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
         F.transform("_w", lambda x: x["vec"]).alias("feature_vector"))
 
 
-def day_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
-    """Full windows that don't overlap, counted back from each meter's newest
-    slot, so every slot is in one of them but for the oldest ``size - 1`` at most."""
-    newest = Window.partitionBy("dataid").orderBy(F.col("local_15min").desc())
-    part = F.floor((F.row_number().over(newest) - 1) / size)
-    loc = _location(rows)
-    item = F.struct(F.col("local_15min").alias("ts"), *loc, _vector().alias("vec"))
-    grouped = (_spread(rows).withColumn("_part", part).groupBy("dataid", "_part")
-               .agg(F.sort_array(F.collect_list(item)).alias("_w")).filter(F.size("_w") == size))
+def covering_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
+    """Windows that together hold every slot of a meter, for meters with at least
+    ``size`` slots.
+
+    They follow each other from the oldest slot on.  The last one reaches back as far
+    as it needs to be full, so only its last ``counted`` slots are new.  Returns
+    ``dataid``, ``slot_times`` (each slot's own time), ``feature_vector`` and
+    ``counted``.
+    """
+    number = F.row_number().over(_by_meter()) - 1
+    rest = F.col("_n") % size
+    whole = F.when(F.col("_i") < F.col("_n") - rest, F.floor(F.col("_i") / size))
+    last = F.when((rest > 0) & (F.col("_i") >= F.col("_n") - size), F.lit(-1).cast("long"))
+    item = F.struct(F.col("local_15min").alias("ts"), _vector().alias("vec"))
+    grouped = (_spread(rows).withColumns({"_i": number, "_n": F.count("*").over(Window.partitionBy("dataid"))})
+               .withColumn("_part", F.explode(F.array_compact(F.array(whole, last))))
+               .groupBy("dataid", "_part", "_n").agg(F.sort_array(F.collect_list(item)).alias("_w"))
+               .filter(F.size("_w") == size))
     return grouped.select(
-        "dataid", F.col("_w")[0]["ts"].alias("local_15min"), F.lit(STEP_MINUTES).alias("sliding_window"),
-        *[F.col("_w")[0][c].alias(c) for c in loc],
-        F.transform("_w", lambda x: x["vec"]).alias("feature_vector"))
+        "dataid", F.transform("_w", lambda x: x["ts"]).alias("slot_times"), F.transform("_w", lambda x: x["vec"]).alias("feature_vector"),
+        F.when(F.col("_part") < 0, rest).otherwise(size).cast("int").alias("counted"))
 
 
 def window_coverage(slots: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import enrich, readings as rd, windows as win
 from ..operators.slots import slot_totals
+from ..operators.weather import observed_weather
 from ..profiles import FEATURES, resolve_profile
 from ..session import scratch_dir, use_utc
 from ..sources import sinks
@@ -52,8 +53,7 @@ def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: Da
     """Feature windows from clean readings.
 
     ``which`` is ``latest`` (one window per meter, the batch output), ``all``
-    (every sliding window), ``contiguous`` (sliding windows without gaps) or
-    ``day`` (windows that don't overlap).
+    (every sliding window) or ``contiguous`` (sliding windows without gaps).
     """
     prof = resolve_profile(profile)
     rows = slot_features(readings, holidays, prof).select("dataid", "local_15min", *FEATURES)
@@ -63,8 +63,6 @@ def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: Da
         w = win.sliding_windows(rows)
     elif which == "contiguous":
         w = win.sliding_windows(rows, require_contiguous=True)
-    elif which == "day":
-        w = win.day_windows(rows)
     else:
         raise ValueError(f"unknown window selection {which!r}")
     located = enrich.attach_location(w, enrich.metadata_dedup(metadata))
@@ -238,6 +236,22 @@ def featurize_sensor_batch(spark: SparkSession, tables_dir: str, out: str | None
     return _featurize_to_folder(spark, tables_dir, table, "sensor", "sensor", out)
 
 
+def featurize_observed_weather(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               table: str = "usage_replica") -> DataFrame:
+    """Latest window per meter of the interval replica with observed weather, written to ``out``.
+
+    Temperature and dew point are the latest ones observed in the meter's city, or
+    null; only the slots of latest windows are joined with the weather."""
+    use_utc(spark)
+    holidays, metadata = _dims(spark, tables_dir)
+    slots = win.newest_slots(interval_slot_totals(spark, tables_dir, table))
+    observed = observed_weather(slots, metadata, read_table(spark, tables_dir, "weather_obs"))
+    windows = win.latest_windows(enrich.feature_columns(observed, holidays))
+    out = out or scratch_dir(spark, "windows-observed-weather")
+    sinks.write_windows(enrich.attach_location(windows, enrich.metadata_dedup(metadata)).select(*WINDOW_COLUMNS), out)
+    return sinks.read_windows(spark, out)
+
+
 def meter_quality_report(spark: SparkSession, tables_dir: str, table: str = "usage_replica") -> DataFrame:
     """Per meter: rows read, readings kept, rows set aside by reason, NaN
     readings, and the slots, windows and gaps featurization will see.
@@ -355,6 +369,8 @@ def _slot_totals_sql(readings_sql: str) -> str:
 INTERVAL_SLOT_TOTALS_SQL = _slot_totals_sql(INTERVAL_READINGS_SQL)
 SENSOR_SLOT_TOTALS_SQL = _slot_totals_sql(SENSOR_READINGS_SQL)
 
+REPLICA_SLOT_TOTALS_SQL = INTERVAL_SLOT_TOTALS_SQL.replace("interval_usage", "usage_replica")
+
 _UTC = "(local_15min AT TIME ZONE 'UTC')"
 
 CALENDAR_FEATURES_SQL = f"""
@@ -431,3 +447,26 @@ SELECT s.dataid, s.local_15min, l.city, l.state,
        CAST(CASE WHEN CAST({_UTC} AS DATE) IN (SELECT day_id FROM h) THEN 1 ELSE 0 END AS FLOAT) AS is_holiday,
        CAST(month({_UTC}) AS FLOAT) AS month, total, CAST(weekofyear({_UTC}) AS FLOAT) AS weekofyear
 FROM s JOIN l ON s.dataid = l.dataid"""
+
+_USABLE_SQL = """SELECT lower(trim(city)) AS place, observed_at, MAX({c}) AS {c} FROM weather_obs
+  WHERE {c} IS NOT NULL AND NOT isnan({c}) GROUP BY place, observed_at"""
+
+OBSERVED_WEATHER_SQL = f"""
+WITH h AS ({HOLIDAY_CALENDAR_SQL}),
+     slots AS (SELECT * FROM ({REPLICA_SLOT_TOTALS_SQL})
+               QUALIFY ROW_NUMBER() OVER (PARTITION BY dataid ORDER BY local_15min DESC) <= 96
+                   AND COUNT(*) OVER (PARTITION BY dataid) >= 96),
+     placed AS (SELECT s.*, m.dataid IS NOT NULL AS known, city, state, lower(trim(city)) AS place
+                FROM slots s LEFT JOIN ({METADATA_DEDUP_SQL}) m USING (dataid)),
+     observed AS (SELECT p.*, temperature, dew_point FROM placed p
+                  ASOF LEFT JOIN ({_USABLE_SQL.format(c="temperature")}) t
+                    ON p.place = t.place AND p.local_15min >= t.observed_at
+                  ASOF LEFT JOIN ({_USABLE_SQL.format(c="dew_point")}) d
+                    ON p.place = d.place AND p.local_15min >= d.observed_at)
+SELECT dataid, MIN(local_15min) AS local_15min, 15 AS sliding_window,
+       CASE WHEN ANY_VALUE(known) THEN ANY_VALUE(city) ELSE 'UA' END AS city,
+       CASE WHEN ANY_VALUE(known) THEN ANY_VALUE(state) ELSE 'UA' END AS state,
+       LIST(CAST([dayofmonth({_UTC}), dayofweek({_UTC}) + 1, dayofyear({_UTC}), dew_point,
+                  CAST(CAST({_UTC} AS DATE) IN (SELECT day_id FROM h) AS INTEGER), month({_UTC}), temperature, total,
+                  weekofyear({_UTC})] AS FLOAT[]) ORDER BY local_15min) AS feature_vector
+FROM observed GROUP BY dataid"""
