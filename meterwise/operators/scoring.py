@@ -8,7 +8,7 @@ after inference (explode, times, names, clamp, filter) is native Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
@@ -107,9 +107,9 @@ def prediction_time(start: str = "local_15min", timestep: str = "timestep",
     return F.timestamp_seconds(secs)
 
 
-def clamp_usage(usage: str = "usage"):
+def clamp_usage(usage: "str | Column" = "usage"):
     """Widen to double; null or negative becomes 0.0, NaN stays NaN."""
-    u = F.col(usage).cast("double")
+    u = (F.col(usage) if isinstance(usage, str) else usage).cast("double")
     return F.when(u.isNull() | (u < 0), F.lit(0.0)).otherwise(u)
 
 

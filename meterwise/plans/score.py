@@ -122,18 +122,6 @@ def appliance_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUARTER_HOUR = 0.25
 
 
-def appliance_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated energy in kWh per meter, UTC day and appliance.
-
-    The replica's slots are scored in windows that don't overlap, so each quarter
-    hour counts once; ``quarter_hours`` tells how many the day covers (96 for a
-    whole day).  A NaN estimate makes its day NaN."""
-    usage = score_windows(_replica_windows(spark, tables_dir, which="day"), models.baseline_model())
-    return (usage.groupBy("dataid", F.to_date("time").alias("day_id"), "appliance_name")
-            .agg((F.sum("usage") * QUARTER_HOUR).alias("energy_kwh"), F.count("*").alias("quarter_hours"),
-                 F.first("city").alias("city"), F.first("state").alias("state")))
-
-
 def appliance_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and appliance, estimated energy in kWh over meters' latest windows
     and its share of the city's total, null where that is zero (meters without

@@ -78,17 +78,3 @@ def test_sliding_windows_scan_their_input_once(spark):
     out = win.sliding_windows(spark.read.parquet(path), chunk=100)
     assert out.count() == 205
     assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
-
-
-def test_day_windows_hold_each_slot_once(spark):
-    rows = spark.range(200).select(F.lit("m").alias("dataid"), F.timestamp_seconds(F.col("id") * 900).alias("local_15min"),
-                                   *[F.col("id").cast("float").alias(f) for f in FEATURES])
-    seen = [r[0] for w in win.day_windows(rows).collect() for r in w.feature_vector]
-    assert sorted(seen) == list(range(8, 200))
-
-
-def test_daily_usage_counts_each_quarter_hour_once(spark):
-    daily = score.appliance_usage_daily(spark, tables_dir("sf0.01"))
-    by_meter = daily.groupBy("dataid", "appliance_name").agg(F.sum("quarter_hours").alias("n"))
-    assert by_meter.count() > 0 and by_meter.where("n % 96 != 0").isEmpty()  # whole windows
-    assert daily.where("quarter_hours > 96").isEmpty()

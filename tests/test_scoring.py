@@ -103,28 +103,6 @@ def test_keep_window_start(spark):
     assert usage.groupBy("dataid", "window_start").count().filter(F.col("count") != 864).count() == 0
 
 
-def test_daily_usage_matches_brute_force(spark):
-    import os
-    from collections import defaultdict
-
-    from meterwise import models
-    from meterwise.plans import score as plans
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    rows = plans.score_windows(plans._replica_windows(spark, d, which="day"), models.baseline_model()).collect()
-    want = defaultdict(float)
-    n = defaultdict(int)
-    for r in rows:
-        k = (r.dataid, r.time.date(), r.appliance_name)
-        want[k] += r.usage * 0.25  # mean kW over a quarter hour, in kWh
-        n[k] += 1
-    got = {(r.dataid, r.day_id, r.appliance_name): (r.energy_kwh, r.quarter_hours)
-           for r in plans.appliance_usage_daily(spark, d).collect()}
-    assert set(got) == set(want)
-    for k, (u, q) in got.items():
-        assert q == n[k]
-        assert (math.isnan(u) and math.isnan(want[k])) or abs(u - want[k]) <= 1e-9 * max(1.0, abs(u))
-
-
 def test_city_shares_match_brute_force(spark):
     import os
     from collections import defaultdict
