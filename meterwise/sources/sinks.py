@@ -39,10 +39,9 @@ def read_windows(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFra
 
 def read_late_readings(spark: SparkSession, out: str) -> DataFrame:
     """Readings that a stream set aside, summed per micro-batch, meter and slot."""
-    schema = "dataid string, local_15min timestamp, late_grid double, late_readings long"
+    schema = "dataid string, local_15min timestamp, late_grid double, late_readings long, late_reason string"
     rows = spark.read.schema(schema).parquet(raw_path(out)).where("late_readings IS NOT NULL")
-    return rows.selectExpr("dataid", "local_15min", "late_grid AS grid", "late_readings AS readings",
-                           "'came after its quarter hour was closed' AS reason")
+    return rows.selectExpr("dataid", "local_15min", "late_grid AS grid", "late_readings AS readings", "late_reason AS reason")
 
 
 def _csv_options(reading: bool = False) -> dict[str, str]:

@@ -30,6 +30,8 @@ from ..sources.schemas import REPLICA, SENSOR_SAMPLE
 from .window_state import OUTPUT_SCHEMA, STATE_SCHEMA, explode_windows, open_windows, window_state_function
 
 SENSOR_OPEN_MINUTES = 24 * 60
+#: How far a meter's clock may run ahead.
+AHEAD = "INTERVAL 1 DAY"
 
 
 def interval_reading_stream(spark: SparkSession, tables_dir: str, table: str = "usage_replica",
@@ -75,43 +77,58 @@ def partial_slot_sums(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(combine, schema)
 
 
+def slot_rows(readings: DataFrame, holidays: DataFrame, profile="interval", pre_aggregate: bool = False) -> DataFrame:
+    """Readings with their slot's features and whether they are dated ``ahead`` of
+    the micro-batch that brings them, as the per-meter state takes them."""
+    prof = resolve_profile(profile)
+    flagged = enrich.holiday_flag(readings, holidays)
+    derived = {**calendar_columns(), **weather_columns(prof), "is_holiday": F.col("is_holiday")}
+    rows = flagged.select("dataid", "local_15min", F.col("grid").cast("double"), F.lit(1).cast("long").alias("readings"),
+                          *[derived[f].cast("float").alias(f) for f in FEATURES if f != "total"])
+    rows = partial_slot_sums(rows) if pre_aggregate else rows
+    return rows.withColumn("ahead", F.col("local_15min") > F.current_timestamp() + F.expr(AHEAD))
+
+
 def stream_windows(readings: DataFrame, holidays: DataFrame, metadata: DataFrame,
                    profile="interval", late: str | None = None, open_minutes: int | None = None,
-                   pre_aggregate: bool | None = None) -> DataFrame:
+                   pre_aggregate: bool | None = None, quiet_minutes: float | None = None) -> DataFrame:
     """Every full 96-slot window per meter from a stream of clean readings.
 
     Sensor meters send many readings per slot, which files may cut anywhere and
     deliver late: their slots stay open for a day of readings (``open_minutes``),
     what comes later is set aside (``late``), and readings are summed per slot
     before the per-meter state (``pre_aggregate``).  Interval meters send about
-    one reading per slot, so a slot closes with its micro-batch.
+    one reading per slot, so a slot closes with its micro-batch.  The open slots of a
+    meter that falls silent close after ``quiet_minutes``, if given.
 
     With ``late="set_aside"`` late slots come as rows without a feature vector,
-    with the sum (``late_grid``) and the number (``late_readings``) of readings."""
+    with the sum (``late_grid``) and the number (``late_readings``) of readings and
+    the reason, and so do readings dated more than a day ahead."""
     prof = resolve_profile(profile)
     sensor = prof.name == "sensor"
     late = late or ("set_aside" if sensor else "append")
     if open_minutes is None:
         open_minutes = SENSOR_OPEN_MINUTES if sensor else 0
-    flagged = enrich.holiday_flag(readings, holidays)
-    derived = {**calendar_columns(), **weather_columns(prof), "is_holiday": F.col("is_holiday")}
-    rows = flagged.select("dataid", "local_15min", F.col("grid").cast("double"), F.lit(1).cast("long").alias("readings"),
-                          *[derived[f].cast("float").alias(f) for f in FEATURES if f != "total"])
-    if sensor if pre_aggregate is None else pre_aggregate:
-        rows = partial_slot_sums(rows)
+    rows = slot_rows(readings, holidays, prof, sensor if pre_aggregate is None else pre_aggregate)
     windows = rows.groupBy("dataid").applyInPandasWithState(
-        window_state_function(late=late, open_minutes=open_minutes), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+        window_state_function(late=late, open_minutes=open_minutes, quiet_minutes=quiet_minutes), OUTPUT_SCHEMA, STATE_SCHEMA,
+        "append", GroupStateTimeout.NoTimeout if quiet_minutes is None else GroupStateTimeout.ProcessingTimeTimeout)
     located = enrich.attach_location(explode_windows(windows), enrich.metadata_dedup(metadata))
-    return located.select(*WINDOW_COLUMNS, *(["late_grid", "late_readings"] if late == "set_aside" else []))
+    return located.select(*WINDOW_COLUMNS, *(["late_grid", "late_readings", "late_reason"] if late == "set_aside" else []))
 
 
 def start_featurize_stream(spark: SparkSession, readings: DataFrame, holidays: DataFrame,
                            metadata: DataFrame, out: str, profile="interval",
-                           late: str | None = None, open_minutes: int | None = None, trigger_once: bool = True):
+                           late: str | None = None, open_minutes: int | None = None, trigger_once: bool = True,
+                           quiet_minutes: float | None = None):
     """Start the streaming featurization into ``<out>/raw`` (checkpoint in
-    ``<out>/_checkpoint``); returns the ``StreamingQuery``."""
-    windows = stream_windows(readings, holidays, metadata, profile, late, open_minutes)
+    ``<out>/_checkpoint``); returns the ``StreamingQuery``.
+
+    ``quiet_minutes`` needs a stream that keeps running, as a timer gives it always
+    one more batch to do; its checkpoint belongs to such streams only."""
+    if quiet_minutes is not None and trigger_once:
+        raise ValueError("quiet_minutes needs trigger_once=False")
+    windows = stream_windows(readings, holidays, metadata, profile, late, open_minutes, quiet_minutes=quiet_minutes)
     return sinks.windows_stream(windows, out, trigger_once)
 
 

@@ -2,21 +2,28 @@
 
 import datetime as dt
 import tempfile
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from meterwise import models
 from meterwise.operators import enrich
 from meterwise.operators import windows as win
 from meterwise.operators.readings import interval_readings, sensor_readings
 from meterwise.operators.slots import slot_totals
 from meterwise.operators.upsert import upsert
+from meterwise.plans import energy
 from meterwise.profiles import FEATURES
 from meterwise.sources import sinks
-from meterwise.sources.lake import read_stream_table
+from meterwise.sources.lake import read_stream_table, table_exists
 from meterwise.sources.schemas import REPLICA, SENSOR_SAMPLE
+from meterwise.streaming.energy import appliance_usage_stream_daily, read_daily_energy, start_energy_stream
 from meterwise.streaming.featurize import (read_all_windows, sensor_reading_stream, start_featurize_stream,
                                            stream_interval_readings)
 
+from .conftest import assert_same_rows, tables_dir
+
 T0 = dt.datetime(2023, 6, 1)
 
 
@@ -123,3 +130,66 @@ def test_table_of_new_keys_delivers_each_key_once(spark):
     upsert(spark, readings(spark, "a", 3, 5), replica, new_keys_path=side)  # two corrections, three new keys
     got = stream_interval_readings(spark, base, "new_keys", f"{base}/out")
     assert (got.count(), got.select("local_15min").distinct().count()) == (8, 8)
+
+
+def _sensor_stream(spark, lake, rows, out, **options):
+    spark.createDataFrame(rows, SENSOR_SAMPLE).coalesce(1).write.mode("append").parquet(f"{lake}/sensor_samples.parquet")
+    hol, meta = dims(spark)
+    return start_featurize_stream(spark, sensor_reading_stream(spark, lake), hol, meta, out, "sensor", **options)
+
+
+def _samples(first, n):
+    """Made-up samples, one a quarter hour."""
+    return [("m", "t", (T0 + dt.timedelta(minutes=15 * i)).strftime("%Y-%m-%dT%H:%M:%SZ"), 1.0) for i in range(first, first + n)]
+
+
+def test_reading_from_the_future_stops_no_meter(spark):
+    base = tempfile.mkdtemp(prefix="future-")
+    lake, out = f"{base}/lake", f"{base}/out"
+    for rows in (_samples(0, 100), [("m", "t", "2099-01-01T00:00:00Z", 5.0)], _samples(100, 100)):
+        _sensor_stream(spark, lake, rows, out).awaitTermination()
+    _, meta = dims(spark)
+    assert read_all_windows(spark, meta, out).count() == 200 - 95
+    aside = sinks.read_late_readings(spark, out).collect()
+    assert [(r.local_15min.year, r.grid, r.reason) for r in aside] == [(2099, 5.0, "dated after it came")]
+
+
+def test_quiet_meter_is_closed_once(spark):
+    base = tempfile.mkdtemp(prefix="quiet-")
+    lake, out = f"{base}/lake", f"{base}/out"
+
+    def windows():
+        return sinks.read_windows(spark, out) if table_exists(spark, f"{out}/raw/_spark_metadata") else spark.createDataFrame([], "x int")
+
+    # the second delivery goes on where the timer closed the first
+    for rows, expected in ((_samples(0, 120), 25), (_samples(120, 100), 125)):
+        query = _sensor_stream(spark, lake, rows, out, trigger_once=False, quiet_minutes=0.02)
+        until = time.time() + 40
+        while time.time() < until and windows().count() < expected:
+            time.sleep(0.5)
+        time.sleep(2)
+        query.stop()
+        assert windows().count() == windows().distinct().count() == expected
+    assert sinks.read_late_readings(spark, out).isEmpty()
+
+
+@pytest.mark.parametrize("cuts", [[0, 300], [0, 60, 96, 97, 300], [0, 95, 250, 300]])
+def test_energy_stream_counts_each_slot_once_across_restarts(spark, cuts):
+    base = tempfile.mkdtemp(prefix="energy-")
+    lake, out = f"{base}/lake", f"{base}/out"
+    hol, _ = dims(spark)
+    for a, b in zip(cuts, cuts[1:]):
+        rows = readings(spark, "a", a, b - a).unionByName(readings(spark, "short", a, min(b, 95) - min(a, 95)))
+        rows.coalesce(1).write.mode("append").parquet(f"{lake}/usage_replica.parquet")
+        stream = interval_readings(read_stream_table(spark, lake, "usage_replica", REPLICA, max_files_per_trigger=1))
+        start_energy_stream(stream, hol, out, models.share_model()).awaitTermination()
+    slots = slot_totals(interval_readings(spark.read.schema(REPLICA).parquet(f"{lake}/usage_replica.parquet")))
+    want = energy.daily_energy(energy.estimate(energy.slot_windows(slots, hol), models.share_model()))
+    got = read_daily_energy(spark, out)
+    assert got.count() == want.count() == 4 * 9
+    assert got.exceptAll(want).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_energy_of_the_replica_stream(spark, folder):
+    assert_same_rows(appliance_usage_stream_daily(spark, tables_dir(folder)), tables_dir(folder), energy.DAILY_ENERGY_SQL)
