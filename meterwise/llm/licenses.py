@@ -6,6 +6,9 @@ anchors; the longest run of anchors in the same order aligns the two, and the
 gaps between them are aligned in the same way.  The share of the license's words
 that find a partner is its coverage.
 
+Licenses often differ in a word or a number only.  The phrases that tell them apart must
+be there exactly, and of passages that overlap only the one with most words counts.
+
 Alignment is slow, so a count comes first: a passage can't cover a license unless
 it holds enough words of the license's vocabulary.
 """
@@ -74,6 +77,21 @@ LICENSES = {
     **{name: get_data(__package__, f"license_texts/{name}.txt").decode() for name in _WHOLE},
 }
 
+#: Phrases that tell a license from similar ones, and so must not be changed.
+EXACT = {
+    "Reserved rights notice": ["All rights reserved"],
+    "Apache-2.0 notice": ["Apache License, Version 2.0"],
+    "Apache-2.0 header": ["Apache License, Version 2.0"],
+    "MIT notice": ["MIT License"],
+    "GPL notice": ["GNU General Public License, version 3"],
+    "GPL header": ["GNU General Public License", "version 3"],
+    "CC BY notice": ["CC BY 4.0"],
+    "CC BY-SA notice": ["CC BY-SA 4.0"],
+    "CC BY-NC notice": ["CC BY-NC 4.0"],
+    "CC BY header": ["Creative Commons Attribution 4.0 International"],
+    "MPL header": ["Mozilla Public License, v. 2.0"],
+}
+
 
 def align(text: list, template: list) -> list[tuple[int, int]]:
     """Matching positions of two lists of words, ascending in both.
@@ -121,20 +139,44 @@ def _ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _hashed(texts: list[str]) -> list[list]:
+    """The word hashes of each text."""
+    words = find_words(pa.array(texts, pa.string()))
+    return [list(words.hashes()[a:b]) for a, b in zip(words.first, words.first[1:])]
+
+
+def _holds(words: np.ndarray, phrases: list[list]) -> bool:
+    """Whether each phrase stands somewhere among ``words`` as it is."""
+    words = list(words)
+    return all(any(words[i: i + len(p)] == p for i, w in enumerate(words) if w == p[0]) for p in phrases)
+
+
 class Scanner:
     """Licenses ready to be looked for."""
 
-    def __init__(self, licenses: dict[str, str], coverage: float):
+    def __init__(self, licenses: dict[str, str], coverage: float, exact: dict[str, list[str]]):
         self.names = list(licenses)
-        words = find_words(pa.array(list(licenses.values()), pa.string()))
         self.coverage = coverage
-        self.templates = [list(words.hashes()[a:b]) for a, b in zip(words.first, words.first[1:])]
-        self.vocabulary = np.unique(words.hashes())
+        self.templates = _hashed(list(licenses.values()))
+        self.phrases = [_hashed(exact.get(name, [])) for name in licenses]
+        self.vocabulary = np.unique(np.concatenate([np.array(t, np.uint64) for t in self.templates]))
         self.member = np.array([[*np.isin(self.vocabulary, t), False] for t in self.templates])
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
         """Each license found in a text: the text's index, the license, its coverage
         and the passage's first and last character, plus one."""
+        found: dict[int, list[tuple]] = {}
+        for text, *match in self._matches(texts):
+            found.setdefault(text, []).append(match)
+        for text, matches in found.items():
+            kept: list[tuple] = []
+            for match in sorted(matches, key=lambda m: (-m[0], -m[2], m[3])):  # most words first
+                if all(match[4] <= begin or end <= match[3] for *_, begin, end in kept):
+                    kept.append(match)
+            yield from ((text, *match[1:]) for match in sorted(kept, key=lambda m: m[3]))
+
+    def _matches(self, texts: pa.Array) -> Iterator[tuple[int, int, str, float, int, int]]:
+        """All passages, also such as overlap, with their number of words in common."""
         words = find_words(texts)
         h, owner = words.hashes(), words.text
         if not len(h):
@@ -142,7 +184,7 @@ class Scanner:
         at = np.minimum(np.searchsorted(self.vocabulary, h), len(self.vocabulary) - 1)
         known = np.where(self.vocabulary[at] == h, at, len(self.vocabulary))
         chars = None
-        for name, template, member in zip(self.names, self.templates, self.member):
+        for name, template, member, phrases in zip(self.names, self.templates, self.member, self.phrases):
             width = int(len(template) * STRETCH) + 1
             times = np.bincount(np.searchsorted(self.vocabulary, template), minlength=len(self.vocabulary) + 1)
             sums = np.concatenate([[0], np.cumsum(member[known])])
@@ -162,7 +204,7 @@ class Scanner:
                     continue
                 pairs = align(list(h[start: ends[start]]), template)
                 share = len(pairs) / len(template)
-                if share < self.coverage:
+                if share < self.coverage or not _holds(h[start + pairs[0][0]: start + pairs[-1][0] + 1], phrases):
                     open_ = open_[open_ != start]
                 else:
                     # a window that begins with the passage may hold more of it
@@ -178,7 +220,7 @@ class Scanner:
                     first, last = start + pairs[0][0], start + pairs[-1][0]
                     text = int(owner[start])
                     begin = chars[words.offsets[text]]
-                    yield text, name, share, int(chars[words.start[first]] - begin), int(chars[words.end[last]] - begin)
+                    yield text, len(pairs), name, share, int(chars[words.start[first]] - begin), int(chars[words.end[last]] - begin)
                     # what begins before the passage may be another one that ends there
                     low = max(0, first - width)
                     ends[low: first] = np.minimum(ends[low: first], first)
@@ -190,16 +232,18 @@ class Scanner:
 
 
 def scan_licenses(documents: DataFrame, licenses: dict[str, str] | None = None, coverage: float = COVERAGE,
-                  key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every passage that has at least ``coverage`` of a license's words in order.
+                  key: str = "doc_id", text: str = "text", exact: dict[str, list[str]] | None = None) -> DataFrame:
+    """Every passage that has at least ``coverage`` of a license's words in order, and
+    all of its ``exact`` phrases; of overlapping passages the one with most words.
 
     Returns ``key``, ``license``, ``coverage`` and the passage as character positions
     ``start`` and ``end``, a row for each passage.  Letter case and punctuation don't
     count.  A license found twice in a text gives two rows; null and empty texts
     and those without a license give none.  ``licenses`` maps names to texts
-    (``LICENSES`` if None).
+    (``LICENSES`` if None), and ``exact`` names to phrases.
     """
-    scanner = documents.sparkSession.sparkContext.broadcast(Scanner(licenses or LICENSES, coverage))
+    scanner = documents.sparkSession.sparkContext.broadcast(
+        Scanner(licenses or LICENSES, coverage, exact or ({} if licenses else EXACT)))
     rows = documents.where(F.col(f"`{text}`").isNotNull()).select(F.col(f"`{key}`").alias(key), F.col(f"`{text}`").alias("whole text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -231,7 +231,7 @@ def test_licenses_with_changed_words(spark):
 
 
 def _found(*texts):
-    scanner = licenses.Scanner(licenses.LICENSES, licenses.COVERAGE)
+    scanner = licenses.Scanner(licenses.LICENSES, licenses.COVERAGE, licenses.EXACT)
     return sorted((i, name, share, texts[i][a:b]) for i, name, share, a, b in scanner.scan(pa.array(texts)))
 
 
@@ -241,6 +241,48 @@ def test_reserved_rights_and_whole_licenses():
         assert (name, 1) in [x[1:3] for x in _found("Some text. " + licenses.LICENSES[name])]
 
 
+def test_each_license_is_only_itself():
+    """Every template among other words, alone and after every notice, gives its own row."""
+    for name, text in licenses.LICENSES.items():
+        assert [x[1:3] for x in _found(f"Some words. {text} More of them.")] == [(name, 1)]
+    notices = {n: t for n, t in licenses.LICENSES.items() if "notice" in n}
+    for a, first in notices.items():
+        for b, second in notices.items():
+            assert sorted(x[1] for x in _found(f"{first}. And then {second}.")) == sorted([a, b])
+
+
+@pytest.mark.parametrize("text", [
+    "Released under the BSD License", "Licensed under the GNU General Public License, version 2", "Licensed under CC BY-NC-ND 4.0",
+    "Licensed under the GNU Lesser General Public License, version 3", "Licensed under CC BY 3.0", "Some rights reserved",
+    "Licensed under the Apache License, Version 1.1", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"])
+def test_unknown_licenses_are_not_named(text):
+    assert _found(f"Some words. {text}.") == []
+
+
+def _longest_common(a, b):
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(before[j] + 1 if x == y else max(row[j], before[j + 1]))
+    return row[-1]
+
+
+def test_alignment_against_an_exhaustive_one():
+    """Anchors may miss partners, but few where a text follows its template."""
+    rng = random.Random(10)
+    template = [rng.randrange(60) for _ in range(80)]
+    for _ in range(100):
+        text = [w for w in template if rng.random() > 0.1]
+        for _ in range(8):
+            text.insert(rng.randrange(len(text)), rng.randrange(90))
+        pairs = licenses.align(text, template)
+        assert all(text[i] == template[j] for i, j in pairs) and pairs == sorted(set(pairs))
+        assert all(a < c and b < d for (a, b), (c, d) in zip(pairs, pairs[1:]))
+        assert 0.93 * _longest_common(text, template) <= len(pairs) <= _longest_common(text, template)
+
+
 def test_changed_notice_just_before_another():
     first, second = "Released under an MIT License", "released under the MIT License"
     for texts in ((first, second), (second, first), (first, first, second)):
