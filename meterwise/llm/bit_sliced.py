@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 from meterwise.session import checkpointed
 
+from .hard_negatives import products
 from .vectors import best, by_dimension, complete, ranked
 
 #: Rows of a block of the index.
 BLOCK_ROWS = 5000
 #: Queries that meet a block in one task.
-QUERY_ROWS = 1 << 10
+QUERY_ROWS = 1 << 13
 #: Queries whose scores are added up together.
 TOGETHER = 16
 #: Tasks that share the blocks for each set of queries.
-SHARDS = 8
-
+SHARDS = 16
+#: Components from here on are multiplied apart from the bitmaps.
+LARGE = 1 << 24
 
 #: Stands for the score of a row that isn't there.
 _NONE = np.iinfo(np.int64).min + 1
@@ -151,6 +153,20 @@ def _search(block: Block, queries: np.ndarray, vectors: np.ndarray, k: int) -> t
     return scores, ids
 
 
+def _search_large(ids: np.ndarray, values: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_search`` for numbers of any size, without an index."""
+    scores = np.maximum(products(vectors.astype(np.float64), values.astype(np.float64)), _NONE + 1)
+    scores[queries[:, None] == ids] = _NONE
+    scores, found = best(scores, np.broadcast_to(ids, scores.shape), k)
+    missing = ((0, 0), (0, k - scores.shape[1]))
+    return np.pad(scores, missing, constant_values=_NONE), np.pad(found, missing)
+
+
+def _unpacked(vectors: bytes, n: int, rows: int) -> np.ndarray:
+    """Vectors of ``n`` components; those with large ones are stored as doubles."""
+    return np.frombuffer(vectors, np.int32 if len(vectors) == 4 * n * rows else np.float64).reshape(-1, n)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], rows: int, scale: int) -> Iterator[pa.RecordBatch]:
     """Sets of quantised vectors of one length, as bytes."""
     names = ["dimension", "ids", "vectors"]
@@ -159,11 +175,12 @@ def _pack(batches: Iterator[pa.RecordBatch], rows: int, scale: int) -> Iterator[
             part = batch.slice(first, rows)
             for ids, vectors in by_dimension(part.column(0), part.column(1)):
                 values = np.floor(vectors.astype(np.float64) * scale)
-                if np.abs(values).max() >= 1 << 24:
-                    raise ValueError("components are too large for exact scores in 64 bits")
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([vectors.shape[1]], pa.int32()), pa.array([ids.astype(np.int64).tobytes()]),
-                    pa.array([values.astype(np.int32).tobytes()])], names=names)
+                large = np.abs(values).max(axis=1) >= LARGE
+                for own, kind in ((~large, np.int32), (large, np.float64)):
+                    if own.any():
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([vectors.shape[1]], pa.int32()), pa.array([ids[own].astype(np.int64).tobytes()]),
+                            pa.array([values[own].astype(kind).tobytes()])], names=names)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
@@ -172,14 +189,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
 
     Both have an integer ``key`` and a ``vector``, whose components x count as
     floor(``scale`` * x).  Rows with the query's own key are no candidates; ties go
-    to the smaller key.  Vectors that are null, empty or hold anything but finite
+    to the smaller key.  Repeated rows count once, and a score beyond 64 bits is the
+    last one before.  Vectors that are null, empty or hold anything but finite
     numbers take no part, and vectors of different lengths never meet.  Returns
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     def packed(df: DataFrame, rows: int) -> DataFrame:
         return (df.where(complete(F.col(f"`{vector}`")) & F.col(f"`{key}`").isNotNull())
                 .select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").alias("v"))
-                .repartition(1 + df.count() // rows)
+                .repartition(1 + df.count() // rows, "id").dropDuplicates(["id", "v"])
                 .mapInArrow(lambda b: _pack(b, rows, scale), "dimension int, ids binary, vectors binary"))
 
     # every set of queries meets every block once, dealt over several tasks
@@ -199,9 +217,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
         found: dict[int, tuple] = {}
         for batch in batches:
             for name, n, queries, query_vectors, ids, values in zip(*(c.to_pylist() for c in batch.columns)):
-                asked = np.frombuffer(queries, np.int64)
-                block = Block.of(np.frombuffer(ids, np.int64), np.frombuffer(values, np.int32).reshape(-1, n).astype(np.int64))
-                new = _search(block, asked, np.frombuffer(query_vectors, np.int32).reshape(-1, n).astype(np.int64), k)
+                asked, ids = np.frombuffer(queries, np.int64), np.frombuffer(ids, np.int64)
+                wanted, values = _unpacked(query_vectors, n, len(asked)), _unpacked(values, n, len(ids))
+                if wanted.dtype == values.dtype == np.int32:
+                    new = _search(Block.of(ids, values.astype(np.int64)), asked, wanted.astype(np.int64), k)
+                else:
+                    new = _search_large(ids, values, asked, wanted, k)
                 if name in found:
                     new = best(*(np.concatenate(x, axis=1) for x in zip(found[name][1:], new)), k)
                 found[name] = asked, *new

@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.session import checkpointed
+
 from .vectors import by_dimension, complete, ranked
 
-TABLES = 6
+TABLES = 3
 #: Share of a table's axes that a query looks into.  High-dimensional vectors
 #: without clusters have neighbours nearly as far as anything else, and need it.
-PROBED = 1 / 8
+PROBED = 3 / 8
 ROTATIONS = 3
 #: Rows that are hashed together, and so may share a block.
 BLOCK_ROWS, QUERY_ROWS = 10_000, 2_000
@@ -54,7 +56,7 @@ def axes(vectors: np.ndarray, table: int, probes: int = 1) -> np.ndarray:
     return np.argpartition(-along, probes - 1, axis=1)[:, :probes]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], probed: float) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], probed: float, tables: int) -> Iterator[pa.RecordBatch]:
     """Vectors in blocks that share a table and an axis: their nearest one, or the
     nearest ones that make up the share ``probed`` of all axes."""
     for batch in batches:
@@ -65,7 +67,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], probed: float) -> Iterator[pa.Rec
             scaled = vectors.astype(np.float64)
             scaled = scaled / np.abs(scaled).max(axis=1, keepdims=True)  # no overflow in the rotations
             buckets, own_ids, own_vectors = [], [], []
-            for table in range(TABLES):
+            for table in range(tables):
                 near = axes(scaled, table, max(1, round(count * probed)))
                 row, axis = np.repeat(np.arange(len(ids)), near.shape[1]), near.ravel()
                 order = np.argsort(axis, kind="stable")
@@ -110,7 +112,8 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "embedding",
             probed: float = PROBED) -> DataFrame:
-    """For each of ``queries`` the ``k`` nearest rows of ``vectors`` that the tables find.
+    """For each of ``queries`` the ``k`` nearest rows of ``vectors`` that the tables
+    find, or all others if there are fewer.
 
     Both have an integer ``key`` and a ``vector`` column of the same type.  Rows
     with the query's own key are no candidates; ties go to the smaller key.
@@ -121,14 +124,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
     double = "double" in vectors.schema[vector].dataType.simpleString()
     number = np.float64 if double else np.float32
 
-    def blocks(df: DataFrame, probed: float, rows: int) -> DataFrame:
-        return (df.where(complete(F.col(f"`{vector}`")) & F.exists(f"`{vector}`", lambda x: x != 0) & F.col(f"`{key}`").isNotNull())
+    usable = complete(F.col(f"`{vector}`")) & F.exists(f"`{vector}`", lambda x: x != 0) & F.col(f"`{key}`").isNotNull()
+
+    def blocks(df: DataFrame, probed: float, rows: int, tables: int) -> DataFrame:
+        return (df.where(usable)
                 .select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast(f"array<{'double' if double else 'float'}>").alias("v"))
-                .repartition(1 + df.count() // rows)
-                .mapInArrow(lambda b: _blocks(b, probed), "bucket long, ids binary, vectors binary"))
+                .repartition(1 + df.count() // rows, "id").dropDuplicates(["id", "v"])
+                .mapInArrow(lambda b: _blocks(b, probed, tables), "bucket long, ids binary, vectors binary"))
 
-    asked = blocks(queries, probed, QUERY_ROWS).withColumnsRenamed({"ids": "asked", "vectors": "queries"})
-    meeting = blocks(vectors, 0, BLOCK_ROWS).join(asked, "bucket").select("asked", "queries", "ids", "vectors")
+    def search(queries: DataFrame, probed: float, tables: int) -> DataFrame:
+        asked = blocks(queries, probed, QUERY_ROWS, tables).withColumnsRenamed({"ids": "asked", "vectors": "queries"})
+        meeting = blocks(vectors, 0, BLOCK_ROWS, tables).join(asked, "bucket").select("asked", "queries", "ids", "vectors")
+        return ranked(meeting.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[np.ndarray, ...]] = []
@@ -142,4 +149,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
         for best in found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], names=["query_id", "vec_id", "score"])
 
-    return ranked(meeting.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
+    found = checkpointed(search(queries, probed, TABLES))
+    # whoever met too few looks into every axis, for which one table will do
+    short = queries.where(usable).join(found.where(F.col("rank") == k).select(F.col("query_id").alias(key)), key, "left_anti")
+    if short.isEmpty():
+        return found
+    whole = search(short, 1, 1)
+    return found.join(short.select(F.col(key).alias("query_id")), "query_id", "left_anti").select(*whole.columns).union(whole)

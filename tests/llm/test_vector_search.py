@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
-from meterwise.llm import bit_sliced, neighbours
+from meterwise.llm import bit_sliced, neighbours, queries
+from meterwise.sources.lake import read_table
+from tests.conftest import tables_dir
 
 ODD = [(900, None), (901, []), (902, [1.0, None] + [0.0] * 10), (903, [float("nan")] * 12), (904, [0.0] * 12), (905, [0.5, 0.5])]
 
@@ -55,6 +57,41 @@ def test_nearest_neighbours(spark):
     assert {r.query_id for r in out} == set(range(0, 700, 50))
 
 
+def test_large_components_and_repeated_rows(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.integers(-9, 9, 6).tolist()) for i in range(60)] + [(60, [1e7, 0, 3, 1, 2, 2]), (61, [-4e6, 5, 3, 0, 0, 0]), (62, [1e30] * 6)]
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows + [rows[3]] * 25], "vec_id long, embedding array<double>")
+    whole = {i: [int(64 * x) for x in v] for i, v in rows}
+    limit = (1 << 63) - 1
+    for q in (4, 60, 62):
+        scores = {i: max(2 - limit, min(limit, sum(a * b for a, b in zip(v, whole[q])))) for i, v in whole.items() if i != q}
+        out = bit_sliced.top_k(df, df.where(f"vec_id = {q}"), k=20).orderBy("rank").collect()
+        assert [(r.vec_id, r.score) for r in out] == sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:20]
+
+
+@pytest.mark.parametrize("n", [3, 8])
+def test_small_tables_give_all_neighbours(spark, n):
+    v = np.random.default_rng(n).normal(size=(n, 64))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(df, df, k=5).collect()}
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    near = (unit @ unit.T - 9 * np.eye(n)).argsort(axis=1)[:, ::-1][:, : min(5, n - 1)]
+    assert len(found) == n * min(5, n - 1)
+    assert len(found & {(i, int(j)) for i, own in enumerate(near) for j in own}) >= 0.8 * len(found)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_recall_of_nearest_embeddings(spark, folder):
+    out = queries.nearest_embeddings(spark, tables_dir(folder)).collect()
+    rows = read_table(spark, tables_dir(folder), "embeddings").where("embedding IS NOT NULL").collect()
+    rows = [r for r in rows if all(x is not None and np.isfinite(x) for x in r.embedding) and any(r.embedding)]
+    ids, v = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    wanted = {(int(q), int(i)) for q in ids[ids % 50 == 0] for i in ids[ids != q][(-(unit[ids != q] @ unit[ids == q][0])).argsort()[:5]]}
+    assert len(out) == len(wanted)
+    assert len(wanted & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(wanted)
+
+
 def test_searches_of_nothing(spark):
     _, df = _vectors(spark)
     none = df.limit(0)
