@@ -18,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,25 +36,28 @@ PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, sequence_length long")
 
 
-def read_ranks(tokenizer: str) -> dict[bytes, int]:
+def read_vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """The tokens of a byte-level BPE tokenizer file (JSON) with their ids, which
-    are also the order of the merges.
+    are also the order of the merges, and the special tokens, which are never split.
 
     Such files write each byte as a visible character: itself if it is visible
     in Latin-1, else the next one from U+0100 on.
     """
     with open(tokenizer, encoding="utf-8") as f:
         described = json.load(f)
-    special = {t["id"] for t in described.get("added_tokens", []) if t.get("special")}
+    special = {t["content"]: t["id"] for t in described.get("added_tokens", []) if t.get("special")}
     visible = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
     hidden = [b for b in range(256) if b not in visible]
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-    return {bytes(byte[c] for c in token): i for token, i in described["model"]["vocab"].items() if i not in special}
+    ranks = {bytes(byte[c] for c in token): i for token, i in described["model"]["vocab"].items() if i not in special.values()}
+    return ranks, special
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+def _encoding(ranks: tuple[tuple[bytes, int], ...], special: tuple[tuple[str, int], ...]):
+    import tiktoken  # only packing needs it
+
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=dict(special))
 
 
 class Packer:
@@ -124,15 +126,15 @@ def pack(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
     ``sequence_id`` and ``offset`` in a sequence of ``sequence_length`` ids;
     ``ids_crc32`` is the checksum of its ids as little-endian 32-bit numbers.
     Each document ends with ``END_ID``; a null text is empty and has only that.
-    Strings that look like special tokens are ordinary text.  Repeated rows are
+    A special token's text becomes that token.  Repeated rows are
     packed as often as they occur.  The tokenizer file is read by the caller's
     process only.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(tuple(read_ranks(tokenizer).items()))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(tuple(tuple(x.items()) for x in read_vocabulary(tokenizer)))
     rows = documents.select(F.col(f"`{key}`").alias(key), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("whole text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encoding = _encoding(*vocabulary.value)
         packer = Packer(TaskContext.get().partitionId() << 33, window, open_windows)
         end = np.array([END_ID], np.uint32)
         kind = pa.null()
@@ -141,7 +143,7 @@ def pack(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str =
             for first in range(0, len(batch), 256):
                 part = batch.slice(first, 256)
                 for document, whole in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    packer.add(document, np.concatenate([encoding.encode_to_numpy(whole, disallowed_special=()), end]))
+                    packer.add(document, np.concatenate([encoding.encode_to_numpy(whole, allowed_special="all"), end]))
             yield _pieces(packer, kind)
         packer.finish()
         yield _pieces(packer, kind)

@@ -66,7 +66,6 @@ def test_packed_ids_are_whole(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     pieces = packing.pack(docs, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     import zlib
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
