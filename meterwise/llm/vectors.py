@@ -18,13 +18,18 @@ def complete(vector: Column) -> Column:
 
 
 def by_dimension(ids: pa.Array, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors (rows of a matrix) of an Arrow batch, for each length of vector."""
+    """Ids and vectors (rows of a matrix) of an Arrow batch, for each length of vector.
+
+    Of rows repeated in the batch one stays, so that they don't take the places of
+    others among a block's best."""
     lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
     ids = ids.to_numpy(zero_copy_only=False)
     for n in np.unique(lengths[lengths > 0]):
         own = lengths == n
-        flat = vectors.filter(pa.array(own)).flatten().to_numpy(zero_copy_only=False)
-        yield ids[own], flat.reshape(-1, int(n))
+        flat = vectors.filter(pa.array(own)).flatten().to_numpy(zero_copy_only=False).reshape(-1, int(n))
+        row = np.concatenate([np.ascontiguousarray(x).view(np.uint8).reshape(len(flat), -1) for x in (ids[own], flat)], axis=1)
+        first = np.sort(np.unique(row.view(f"V{row.shape[1]}").ravel(), return_index=True)[1])
+        yield ids[own][first], flat[first]
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
