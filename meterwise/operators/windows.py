@@ -104,11 +104,12 @@ def newest_slots(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(newest)).filter(F.col("_rn") <= size).drop("_rn")
 
 
-def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
+def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS, with_times: bool = False) -> DataFrame:
     """Each meter's most recent full window; meters with fewer rows emit none.
 
     Only the newest ``size`` rows of each meter are kept, so the grouped array
-    is bounded by ``size`` however long a meter's history is.
+    is bounded by ``size`` however long a meter's history is.  ``with_times`` adds
+    ``slot_times``, each slot's own time.
     """
     loc = _location(rows)
     item = F.struct(F.col("local_15min").alias("ts"), *[F.col(c).alias(c) for c in loc],
@@ -120,7 +121,8 @@ def latest_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:
     return grouped.select(
         "dataid", first["ts"].alias("local_15min"), F.lit(STEP_MINUTES).alias("sliding_window"),
         *[first[c].alias(c) for c in loc],
-        F.transform("_w", lambda x: x["vec"]).alias("feature_vector"))
+        F.transform("_w", lambda x: x["vec"]).alias("feature_vector"),
+        *([F.transform("_w", lambda x: x["ts"]).alias("slot_times")] if with_times else []))
 
 
 def covering_windows(rows: DataFrame, size: int = WINDOW_SLOTS) -> DataFrame:

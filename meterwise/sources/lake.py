@@ -57,3 +57,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    fs, hpath = _fs_path(spark, pattern)
+    return [str(f.getPath()) for f in fs.globStatus(hpath) or []]
