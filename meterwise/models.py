@@ -32,13 +32,14 @@ LINEAR_FORMAT = "meterwise-linear/1"
 def linear_model(terms, timesteps: int = WINDOW_SLOTS, appliances=APPLIANCES,
                  features=FEATURES) -> bytes:
     """Serialize a linear model; ``terms`` is a list of
-    ``(feature_name, center, [coef per appliance])``."""
+    ``(feature_name, center, [coef per appliance])``.  A fourth value of ``n`` takes
+    the feature ``n`` slots earlier, or of the first slot where there is none."""
     body = {
         "format": LINEAR_FORMAT,
         "timesteps": timesteps,
         "features": list(features),
         "appliances": list(appliances),
-        "terms": [{"feature": f, "center": c, "coef": list(map(float, k))} for f, c, k in terms],
+        "terms": [{"feature": f, "center": c, "coef": list(map(float, k)), "earlier": sum(n)} for f, c, k, *n in terms],
     }
     for t in body["terms"]:
         if t["feature"] not in body["features"] or len(t["coef"]) != len(appliances):
@@ -61,19 +62,27 @@ def share_model() -> bytes:
     return linear_model([("total", 0.0, [(a + 1) / 64 for a in range(len(APPLIANCES))])])
 
 
+def smoothed_share_model() -> bytes:
+    """Fixed shares of a slot's and the previous slot's total: appliance ``a`` gets
+    ``(a + 2) / 160`` of both."""
+    shares = [(a + 2) / 160 for a in range(len(APPLIANCES))]
+    return linear_model([("total", 0.0, shares), ("total", 0.0, shares, 1)])
+
+
 def linear_loader(artifact: bytes):
     body = json.loads(bytes(artifact).decode("utf-8"))
     if body.get("format") != LINEAR_FORMAT:
         raise ValueError("not a linear model artifact")
     index = {f: i for i, f in enumerate(body["features"])}
-    terms = [(index[t["feature"]], float(t["center"]), np.asarray(t["coef"], dtype=np.float64))
+    terms = [(index[t["feature"]], float(t["center"]), np.asarray(t["coef"], dtype=np.float64), t.get("earlier", 0))
              for t in body["terms"]]
     n_out = len(body["appliances"])
 
     def predict(x: np.ndarray) -> np.ndarray:
         y = np.zeros(x.shape[:2] + (n_out,), dtype=np.float64)
-        for f, center, coef in terms:
-            y = y + (x[:, :, f].astype(np.float64) - center)[:, :, None] * coef[None, None, :]
+        for f, center, coef, earlier in terms:
+            slots = np.maximum(np.arange(x.shape[1]) - earlier, 0)
+            y = y + (x[:, slots, f].astype(np.float64) - center)[:, :, None] * coef[None, None, :]
         return y.astype(np.float32)
 
     return predict

@@ -48,14 +48,15 @@ def merge_rows(old: DataFrame, page: DataFrame, keys=KEYS, small_page: bool = Fa
     With ``small_page`` the page is broadcast: replica rows stream through a
     hash join without a shuffle, and the keys the page shares with the
     replica (at most the page's size) decide which page rows are inserts.
+    Otherwise one full join by key gives both.
     """
     keys = list(keys)
     page_cols = [c for c in page.columns if c not in keys and c != PARTITION]
     old_cols = [c for c in old.columns if c not in keys and c != PARTITION]
     hit = F.col("_hit").isNotNull()
     p = page.select(*keys, *[F.col(c).alias(f"_p_{c}") for c in page_cols], F.lit(True).alias("_hit"))
-    j = old.join(F.broadcast(p) if small_page else p, keys, "left")
-    updated = j.select(
+    j = old.join(F.broadcast(p), keys, "left") if small_page else old.join(p, keys, "full")
+    merged = j.select(
         *keys,
         *[F.when(hit, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c) if c in page_cols else F.col(c)
           for c in old_cols],
@@ -63,9 +64,7 @@ def merge_rows(old: DataFrame, page: DataFrame, keys=KEYS, small_page: bool = Fa
     if small_page:
         shared = old.select(*keys).join(F.broadcast(page.select(*keys)), keys, "left_semi")
         inserted = page.select(*keys, *page_cols).join(F.broadcast(shared), keys, "left_anti")
-    else:
-        inserted = page.select(*keys, *page_cols).join(old.select(*keys), keys, "left_anti")
-    merged = updated.unionByName(inserted, allowMissingColumns=True)
+        merged = merged.unionByName(inserted, allowMissingColumns=True)
     return with_partition(merged)
 
 
