@@ -6,9 +6,8 @@ time: gaps in a meter's series are ignored unless contiguity is requested.
 
 Slot rows are already aggregated, so a meter contributes at most one row per
 quarter hour (96 per day) whatever its raw sample volume, and sliding windows
-additionally cut each meter's slots into overlapping chunks built in separate
-tasks.  Window construction uses a sliding row frame, which streams through
-the rows in one pass and spills like any Spark window.
+additionally cut each meter's slots into overlapping chunks of bounded length
+built in separate tasks.
 """
 
 from __future__ import annotations
@@ -61,8 +60,9 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
     With ``chunk``, a meter's slots are numbered in time order and cut into
     chunks of ``chunk`` slots; each chunk also receives the first
     ``size - 1`` slots of the next one, so every window starting in a chunk
-    is complete there.  Windows are then built per (meter, chunk): a meter
-    with a long history is spread over several tasks instead of one.
+    is complete there.  A chunk's slots are collected once and every window is a
+    slice of them: a meter with a long history is spread over several tasks
+    instead of one, and no slot is gathered again for each of its windows.
     ``chunk=None`` builds all of a meter's windows in one task.
     """
     step_us = SLOT_SECONDS * 1_000_000
@@ -84,15 +84,24 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
         own = F.floor(F.col("_rn") / chunk)
         overlap = (F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1)
         n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = (numbered.withColumn("_c", F.explode(F.when(overlap, F.array(own, own - 1)).otherwise(F.array(own))))
-                 .repartition(n, "dataid", "_c"))
-        by_chunk = Window.partitionBy("dataid", "_c").orderBy("local_15min")
-        out = parts.withColumn("feature_vector",
-                               F.collect_list(_vector()).over(by_chunk.rowsBetween(0, size - 1)))
         if require_contiguous:
-            out = (out.withColumn("_gaps", F.sum("_gap").over(by_chunk.rowsBetween(1, size - 1)))
-                   .filter(F.col("_gaps") == 0))
-        out = out.filter(F.floor(F.col("_rn") / chunk) == F.col("_c"))
+            numbered = numbered.withColumn("_gaps", F.sum("_gap").over(_by_meter()))
+        kept = ["local_15min", *_location(rows), *(["_gaps"] if require_contiguous else [])]
+        slot = F.struct("_rn", *kept, _vector().alias("_vector"))
+        parts = (numbered.select("dataid", F.explode(F.when(overlap, F.array(own, own - 1)).otherwise(F.array(own))).alias("_c"),
+                                 slot.alias("_slot"))
+                 .repartition(n, "dataid", "_c").groupBy("dataid", "_c").agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
+                 .filter(F.size("_slots") >= size))
+        # one array per column, so that a window is a single slice
+        columns = parts.select("dataid", *[F.col(f"_slots.{c}").alias(c) for c in (*kept, "_vector")])
+        count = F.least(F.lit(chunk), F.size("_vector") - (size - 1))
+        out = columns.withColumn("_i", F.explode(F.sequence(F.lit(1), count)))
+        if require_contiguous:
+            # a null stands before a meter's first gap
+            gaps = [F.coalesce(F.element_at("_gaps", i), F.lit(0)) for i in (F.col("_i"), F.col("_i") + (size - 1))]
+            out = out.filter(gaps[0] == gaps[1])
+        out = out.select("dataid", *[F.element_at(c, F.col("_i")).alias(c) for c in kept if c != "_gaps"],
+                         F.slice("_vector", F.col("_i"), size).alias("feature_vector"))
     return (out.filter(F.size("feature_vector") == size)
             .select("dataid", "local_15min", F.lit(STEP_MINUTES).alias("sliding_window"),
                     *_location(rows), "feature_vector"))

@@ -123,3 +123,12 @@ def test_csv_dimensions(spark, tmp_path):
     assert days == [dt.date(2021, 7, 5)]
     meta = enrich.metadata_dedup(read_metadata(spark, str(tmp_path), "sites", fmt="csv"))
     assert {r.dataid: (r.city, r.state) for r in meta.collect()} == {"7": ("Austin", "TX"), "8": (None, "CA")}
+
+
+def test_sliding_windows_collect_each_slot_once(spark):
+    """Windows are slices of collected slots, not a list gathered anew for every row."""
+    rows = spark.createDataFrame([("a", dt.datetime(2023, 6, 1), *[1.0] * len(FEATURES))],
+                                 "dataid string, local_15min timestamp, " + ", ".join(f"{f} float" for f in FEATURES))
+    plan = win.sliding_windows(rows)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Window ")]
+    assert windows and not any("collect_list" in line for line in windows)
