@@ -1,7 +1,7 @@
 """Each city's hourly electricity use, kept current while readings arrive.
 
-The state of a meter's day holds the latest version of each reading, as long as
-corrections may still come.  What a micro-batch changes in an hour goes to an
+The state of a meter's week holds the latest version of each reading, as long as
+corrections may still come.  A state for every day would cost more calls than work.  What a micro-batch changes in an hour goes to an
 append-only sink as a difference, summed over the meters of a task; the load of an hour
 is the sum of its differences.  The sink's log and the checkpoint make every
 difference count once, across restarts.  Readings that don't count go to the same sink
@@ -10,11 +10,11 @@ with a reason.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.timefmt import utc_date
 from ..operators import enrich
 from ..session import scratch_dir, use_utc
 from ..sources import sinks
@@ -30,6 +30,8 @@ DISORDER = "1 day"
 
 _DAY = 86_400_000_000
 _HOUR = 3_600_000_000
+_WEEK = 7 * _DAY
+_HOURS = 7 * 24
 _CHANGE = "city string, hour timestamp, meters long, readings long, kw double, infinite long"
 _SINK = f"{_CHANGE}, dataid string, local_15min timestamp, loaded_at timestamp, grid double, reason string"
 
@@ -41,40 +43,46 @@ def _reason():
             .when(F.col("loaded_at").isNull(), "no_load_time").when(late < 0, "ahead_of_load").when(late > DAYS_TO_LOAD * _DAY, "too_late"))
 
 
-def _by_hour(slots):
-    """Used readings of each hour: their number, sum, and how many are infinite."""
-    import numpy as np
-
+def _by_hour(at, grid):
+    """For each hour of one week: whether there are used readings, their number, how many
+    are infinite, and the sum of the others."""
     with np.errstate(over="ignore"):
-        used = slots[slots["grid"].astype(np.float32) > 0]
-    infinite = np.isinf(used["grid"])
-    hours = used.assign(hour=used["at"] // _HOUR * _HOUR, readings=1, infinite=infinite.astype(np.int64), kw=used["grid"].where(~infinite, 0.0))
-    return hours.groupby("hour")[["readings", "infinite", "kw"]].sum().assign(meters=1)
+        used = grid.astype(np.float32) > 0
+    hour, grid = at[used] % _WEEK // _HOUR, grid[used]
+    infinite = np.isinf(grid)
+    readings = np.bincount(hour, minlength=_HOURS)
+    return np.stack([readings > 0, readings, np.bincount(hour[infinite], minlength=_HOURS),
+                     np.bincount(hour, np.where(infinite, 0.0, grid), minlength=_HOURS)]).astype(np.float64)
+
 
+def _update_week(key, frames, state):
+    """Take new versions of a meter's readings of one week; yield what changes in its hours.
 
-def _update_day(key, frames, state):
-    """Take new versions of a meter's readings of one day; yield what changes in its hours."""
+    There is one call for every meter and week, so it works on plain arrays."""
     import pandas as pd
 
     if state.hasTimedOut:
         state.remove()
         return
-    new = pd.concat(list(frames), ignore_index=True)
-    # a meter's day stays with the city that it started in
-    city, *columns = state.get if state.exists else (new["city"].iloc[0], [], [], [])
-    old = pd.DataFrame(dict(zip(("at", "loaded", "grid"), columns))).astype({"at": "int64", "loaded": "int64", "grid": "float64"})
-    versions = pd.concat([old, new[["at", "loaded", "grid"]]]) if len(old) else new[["at", "loaded", "grid"]]
+    frames = list(frames)
+    # a meter's week stays with the city that it started in
+    city, *columns = state.get if state.exists else (frames[0]["city"].iloc[0], [], [], [])
+    old = [np.asarray(c, t) for c, t in zip(columns, (np.int64, np.int64, np.float64))]
+    at, loaded, grid = (np.concatenate([o, *(f[c].to_numpy(o.dtype) for f in frames)]) for o, c in zip(old, ("at", "loaded", "grid")))
     # of versions loaded at once the greatest counts, and NaN is greater than numbers
-    latest = versions.sort_values(["at", "loaded", "grid"], na_position="last").drop_duplicates("at", keep="last")
-    change = _by_hour(latest).sub(_by_hour(old), fill_value=0)
-    change = change[(change != 0).any(axis=1)].reset_index()
-    state.update((city, *(latest[c].tolist() for c in ("at", "loaded", "grid"))))
-    # no row of this day can come after its last correction
-    state.setTimeoutTimestamp(int(new["day_start"].iloc[0] + (DAYS_TO_LOAD + 1) * _DAY) // 1000)
-    if len(change):
-        yield pd.DataFrame({"city": city, "hour": pd.to_datetime(change["hour"], unit="us", utc=True),
-                            **{c: change[c].astype("int64") for c in ("meters", "readings")}, "kw": change["kw"],
-                            "infinite": change["infinite"].astype("int64")})
+    order = np.lexsort((grid, loaded, at))
+    latest = order[np.append(at[order][1:] != at[order][:-1], True)]
+    change = _by_hour(at[latest], grid[latest]) - _by_hour(old[0], old[2])
+    state.update((city, *(c[latest].tolist() for c in (at, loaded, grid))))
+    # no row of this week can come after its last correction
+    start = int(at[0]) // _WEEK * _WEEK
+    state.setTimeoutTimestamp((start + _WEEK + DAYS_TO_LOAD * _DAY) // 1000)
+    hours = np.flatnonzero((change != 0).any(axis=0))
+    if len(hours):
+        meters, readings, infinite, kw = change[:, hours]
+        yield pd.DataFrame({"city": city, "hour": pd.to_datetime(start + hours * _HOUR, unit="us", utc=True),
+                            "meters": meters.astype(np.int64), "readings": readings.astype(np.int64), "kw": kw,
+                            "infinite": infinite.astype(np.int64)})
 
 
 def _sum_changes(batches):
@@ -94,11 +102,10 @@ def start_city_load(rows: DataFrame, metadata: DataFrame, out: str, trigger_once
     places = enrich.metadata_dedup(metadata).withColumn("city", F.lower(F.trim("city")))
     located = enrich.attach_location(marked.withWatermark("loaded_at", DISORDER).where("reason IS NULL"), places)
     readings = located.select(
-        "dataid", utc_date("local_15min").alias("day"), "city", "loaded_at", F.unix_micros("local_15min").alias("at"),
-        F.unix_micros("loaded_at").alias("loaded"), F.coalesce("grid", F.lit(float("-inf"))).alias("grid"),
-        F.unix_micros(F.date_trunc("day", "local_15min")).alias("day_start"))
-    changes = readings.groupBy("dataid", "day").applyInPandasWithState(
-        _update_day, _CHANGE, "city string, at array<long>, loaded array<long>, grid array<double>",
+        "dataid", F.floor(F.unix_micros("local_15min") / _WEEK).alias("week"), "city", "loaded_at", F.unix_micros("local_15min").alias("at"),
+        F.unix_micros("loaded_at").alias("loaded"), F.coalesce("grid", F.lit(float("-inf"))).alias("grid"))
+    changes = readings.groupBy("dataid", "week").applyInPandasWithState(
+        _update_week, _CHANGE, "city string, at array<long>, loaded array<long>, grid array<double>",
         "append", GroupStateTimeout.EventTimeTimeout).mapInArrow(_sum_changes, _CHANGE)
     apart = marked.where("reason IS NOT NULL").select("dataid", "local_15min", "loaded_at", "grid", "reason")
     return sinks.windows_stream(changes.unionByName(apart, allowMissingColumns=True), out, trigger_once)

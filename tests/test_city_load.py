@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise.sources.schemas import INTERVAL_SOURCE
+from meterwise.sources.sinks import checkpoint_path
 from meterwise.streaming.city_load import CITY_LOAD_SQL, city_load_stream, read_city_load, read_set_aside
 from tests.conftest import duck_result, spark_rows, tables_dir
 
@@ -57,3 +58,13 @@ def test_corrections_replace_and_odd_rows_are_set_aside(spark):
     assert results[1] == {("oslo", t): (2, 2, 3.5), ("oslo", t + hour): (1, 1, 0.25), (None, t): (1, 1, 4.0)}
     assert read_city_load(spark, out).count() == 3
     assert sorted(r.reason for r in read_set_aside(spark, out).collect()) == ["ahead_of_load", "no_meter", "no_time", "too_late"]
+
+
+def test_a_meters_week_is_one_state(spark):
+    t = dt.datetime(2023, 6, 1)
+    lake, out = (tempfile.mkdtemp(prefix="city-load-") for _ in range(2))
+    spark.createDataFrame([("a", "Oslo", "x")], "dataid string, city string, state string").write.parquet(f"{lake}/meter_sites.parquet")
+    rows = [("a", t + dt.timedelta(days=i), t + dt.timedelta(days=i), 1.0, None, None) for i in range(7)]
+    spark.createDataFrame(rows, INTERVAL_SOURCE).coalesce(1).write.parquet(f"{lake}/interval_usage.parquet")
+    assert city_load_stream(spark, lake, out).count() == 7
+    assert spark.read.format("statestore").load(checkpoint_path(out)).count() == 1
