@@ -15,6 +15,9 @@ SEGMENTS = 8
 #: Starting points tried; the segments with the smallest squared distances stay.
 STARTS = 10
 ROUNDS = 300
+#: Meters in a task of k-means.  Every task reports to the driver in every round, so
+#: many small ones cost more than the distances that they compute.
+TASK_METERS = 100_000
 
 
 def load_shapes(slots: DataFrame) -> DataFrame:
@@ -28,6 +31,12 @@ def load_shapes(slots: DataFrame) -> DataFrame:
     return meters.select("dataid", F.transform("means", lambda m: m / F.col("all")).alias("shape"))
 
 
+def points(shapes: DataFrame) -> DataFrame:
+    """Stored ``shapes`` as vectors, in as few parts as ``TASK_METERS`` allows."""
+    vectors = shapes.select("dataid", "shape", array_to_vector("shape").alias("features"))
+    return checkpointed(vectors.coalesce(1 + shapes.count() // TASK_METERS))
+
+
 def segments(shapes: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Divide meters into ``k`` segments of similar ``shape``, or one for each shape if
     there are fewer, by k-means.  Returns ``dataid``, ``segment`` and the ``distance`` to
@@ -36,11 +45,11 @@ def segments(shapes: DataFrame, k: int = SEGMENTS) -> DataFrame:
     if shapes.select("shape").distinct().limit(k + 1).count() <= k:
         number = shapes.select("shape").distinct().coalesce(1).select("shape", F.monotonically_increasing_id().cast("int").alias("segment"))
         return shapes.join(F.broadcast(number), "shape").select("dataid", "segment", F.lit(0.0).alias("distance"))
-    points = checkpointed(shapes.select("dataid", "shape", array_to_vector("shape").alias("features")))
-    fits = [KMeans(k=k, seed=seed, maxIter=ROUNDS, tol=0.0, predictionCol="segment").fit(points) for seed in range(STARTS)]
+    vectors = points(shapes)
+    fits = [KMeans(k=k, seed=seed, maxIter=ROUNDS, tol=0.0, predictionCol="segment").fit(vectors) for seed in range(STARTS)]
     # a start may leave segments empty
     best = min(fits, key=lambda f: (-sum(n > 0 for n in f.summary.clusterSizes), f.summary.trainingCost))
-    assigned = checkpointed(best.transform(points).select("dataid", "segment", "shape"))
+    assigned = checkpointed(best.transform(vectors).select("dataid", "segment", "shape"))
     centres = assigned.groupBy("segment").agg(F.array(*[F.avg(F.col("shape")[h]) for h in range(24)]).alias("centre"))
     squares = F.aggregate(F.zip_with("shape", "centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x)
     return assigned.join(F.broadcast(centres), "segment").select("dataid", "segment", F.sqrt(squares).alias("distance"))

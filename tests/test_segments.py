@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterwise.plans import featurize, segments
 from tests.conftest import tables_dir
@@ -40,3 +41,11 @@ def test_few_shapes_and_clear_groups(spark):
         assert len(found) == n
         assert len({(int(d) % 8, s) for d, s in found.items()}) == groups == len(set(found.values()))
     assert segments.segments(meters(5, 0).limit(0)).count() == 0
+
+
+def test_tasks_grow_with_meters_only(spark, monkeypatch):
+    shapes = spark.range(100).select(F.col("id").cast("string").alias("dataid"), F.array(F.lit(1.0)).alias("shape")).repartition(40)
+    for meters, tasks in ((1000, 1), (30, 4)):
+        monkeypatch.setattr(segments, "TASK_METERS", meters)
+        found = segments.points(shapes)
+        assert (found.rdd.getNumPartitions(), found.count()) == (tasks, 100)
