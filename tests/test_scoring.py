@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meterwise import models
 from meterwise.operators import scoring as sc
+from meterwise.operators import windows as win
 from meterwise.plans.score import score_windows
-from meterwise.profiles import APPLIANCES, resolve_profile
+from meterwise.profiles import APPLIANCES, FEATURES, resolve_profile
 from meterwise.sources.schemas import FEATURE_WINDOW
 
 
@@ -57,6 +58,14 @@ def test_scorable_filters_bad_shapes(spark):
     assert sc.scorable(good.unionByName(bad)).count() == 1
 
 
+def test_windows_are_cut_once_to_be_checked_and_scored(spark):
+    slots = spark.range(100).select(F.lit("m").alias("dataid"), F.timestamp_seconds(F.col("id") * 900).alias("local_15min"),
+                                    *[F.col("id").cast("float").alias(f) for f in FEATURES])
+    ready = sc.scorable(win.sliding_windows(slots))
+    assert ready._jdf.queryExecution().optimizedPlan().toString().count("slice(") == 1
+    assert ready.count() == 5
+
+
 def test_explode_times_names_clamp(spark):
     preds = [[float("nan"), -1.0, None] + [0.5] * 7] + [[1.0] * 10] * 95
     df = spark.createDataFrame(
