@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from meterwise.sources.schemas import REPLICA, SENSOR_SAMPLE
 from meterwise.streaming.energy import appliance_usage_stream_daily, read_daily_energy, start_energy_stream
 from meterwise.streaming.featurize import (read_all_windows, sensor_reading_stream, start_featurize_stream,
                                            stream_interval_readings)
+from meterwise.streaming.window_state import _sum_slots
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -55,6 +57,13 @@ def batch_windows(spark, df):
     return enrich.attach_location(w, enrich.metadata_dedup(meta)).select(*win.WINDOW_COLUMNS)
 
 
+def test_slots_are_summed_from_arrays():
+    times, grid = np.array([9, 5, 9, 7]), np.array([1.5, np.nan, 2.0, 4.0])
+    slots, sums, count, features = _sum_slots(times, grid, np.array([1, 2, 3, 4]), np.array([[9], [5], [9], [7]], np.float32))
+    assert (slots.tolist(), count.tolist(), features.tolist()) == ([5, 7, 9], [2, 4, 4], [[5], [7], [9]])
+    assert np.isnan(sums[0]) and sums[1:].tolist() == [4.0, 3.5]
+
+
 def test_split_and_restart_match_batch(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     lake, out = f"{base}/lake", f"{base}/out"
