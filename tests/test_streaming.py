@@ -22,6 +22,7 @@ from meterwise.sources.schemas import REPLICA, SENSOR_SAMPLE
 from meterwise.streaming.energy import appliance_usage_stream_daily, read_daily_energy, start_energy_stream
 from meterwise.streaming.featurize import (read_all_windows, sensor_reading_stream, start_featurize_stream,
                                            stream_interval_readings)
+from meterwise.streaming.score import window_stream
 from meterwise.streaming.window_state import _sum_slots
 
 from .conftest import assert_same_rows, tables_dir
@@ -85,6 +86,20 @@ def test_split_and_restart_match_batch(spark):
     assert (b.city, b.state) == ("UA", "UA")
 
 
+def test_windows_of_a_stream_share_their_stored_slots(spark):
+    base = tempfile.mkdtemp(prefix="runs-")
+    lake, out = f"{base}/lake", f"{base}/out"
+    rows = readings(spark, "a", 0, 600)
+    rows.coalesce(1).write.parquet(f"{lake}/usage_replica.parquet")
+    run(spark, lake, out)
+    stored = spark.read.parquet(sinks.raw_path(out)).agg(F.sum(F.size("feature_vector"))).first()[0]
+    assert stored < 2 * 600
+    got, want = sinks.read_windows(spark, out), batch_windows(spark, interval_readings(rows))
+    assert got.count() == 600 - 95
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert window_stream(spark, out).schema == got.schema
+
+
 def test_late_rows_append_or_set_aside(spark):
     for late, expect in [("append", 2), ("set_aside", 1)]:
         base = tempfile.mkdtemp(prefix="late-")
