@@ -134,7 +134,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str = "vec_
 
     def search(queries: DataFrame, probed: float, tables: int) -> DataFrame:
         asked = blocks(queries, probed, QUERY_ROWS, tables).withColumnsRenamed({"ids": "asked", "vectors": "queries"})
-        meeting = blocks(vectors, 0, BLOCK_ROWS, tables).join(asked, "bucket").select("asked", "queries", "ids", "vectors")
+        # a query stands on many axes, so its blocks take far more than the vectors that Spark judges their size
+        # by; without the hint it would collect and broadcast them
+        meeting = blocks(vectors, 0, BLOCK_ROWS, tables).join(asked.hint("merge"), "bucket").select("asked", "queries", "ids", "vectors")
         return ranked(meeting.mapInArrow(compare, "query_id long, vec_id long, score double"), k)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,16 @@ def test_nearest_neighbours(spark):
     assert {r.query_id for r in out} == set(range(0, 700, 50))
 
 
+def test_blocks_of_queries_are_not_broadcast(spark, monkeypatch):
+    searches = []
+    monkeypatch.setattr(neighbours, "checkpointed", lambda df: searches.append(df) or df)
+    _, df = _vectors(spark)
+    neighbours.nearest(df, df.where("vec_id % 50 = 0"), k=5)
+    assert searches[0].count() and searches[0].collect()
+    plan = searches[0]._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_large_components_and_repeated_rows(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.integers(-9, 9, 6).tolist()) for i in range(60)] + [(60, [1e7, 0, 3, 1, 2, 2]), (61, [-4e6, 5, 3, 0, 0, 0]), (62, [1e30] * 6)]
