sensor_sliding_windows: shuffle slot totals, not their features

Symptom: sensor_sliding_windows shuffled about four times the size of its input.
Evidence: each slot went through two shuffles with all nine features, though eight of them follow from its meter and time; these took 118 of 168 MB over 0.04 GB.
Fix: deal slots out by meter and chunk while they hold only meter, time and total, and add the features after the last shuffle; windows are sorted by time, so slot numbers stay behind too.
Effect: at 1 GB of input CPU 2677 -> 2197 s, shuffle 1.87 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 13503 -> 12902 s, shuffle 11.66 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.50 GB, longest task 91 -> 88 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2133 -> 2130 s, shuffle 1.69 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -50,6 +50,28 @@ def _by_meter():
 CHUNK_SLOTS = 4096
 
 
+def chunk_slots(slots: DataFrame, size: int = WINDOW_SLOTS, chunk: int = CHUNK_SLOTS) -> DataFrame:
+    """Slots dealt out by meter and chunk, as :func:`sliding_windows` cuts them.
+
+    A meter's slots are numbered in time order and cut into chunks (``_chunk``) of
+    ``chunk`` slots; each chunk also receives the first ``size - 1`` slots of the
+    next one.  ``_gaps`` counts the gaps up to a slot.  All columns are shuffled
+    twice, so what follows from a slot's meter and time is best added after.
+    """
+    if chunk < size:
+        raise ValueError("chunk must hold at least one window")
+    step = F.unix_micros("local_15min") - F.lag(F.unix_micros("local_15min")).over(_by_meter())
+    numbered = (_spread(slots)
+                .withColumn("_rn", F.row_number().over(_by_meter()) - 1)
+                .withColumn("_gap", (step != SLOT_SECONDS * 1_000_000).cast("int"))
+                .withColumn("_gaps", F.sum("_gap").over(_by_meter())).drop("_gap"))
+    own = F.floor(F.col("_rn") / chunk)
+    overlap = (F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1)
+    n = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (numbered.withColumn("_chunk", F.explode(F.when(overlap, F.array(own, own - 1)).otherwise(F.array(own))))
+            .drop("_rn").repartition(n, "dataid", "_chunk"))
+
+
 def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
                     require_contiguous: bool = False, chunk: int | None = CHUNK_SLOTS) -> DataFrame:
     """Every full window of ``size`` rows per meter, labelled by its first row.
@@ -57,40 +79,27 @@ def sliding_windows(rows: DataFrame, size: int = WINDOW_SLOTS,
     With ``require_contiguous`` only windows whose successive times all
     differ by exactly one slot (900 seconds) are kept.
 
-    With ``chunk``, a meter's slots are numbered in time order and cut into
-    chunks of ``chunk`` slots; each chunk also receives the first
-    ``size - 1`` slots of the next one, so every window starting in a chunk
-    is complete there.  A chunk's slots are collected once and every window is a
-    slice of them: a meter with a long history is spread over several tasks
-    instead of one, and no slot is gathered again for each of its windows.
-    ``chunk=None`` builds all of a meter's windows in one task.
+    With ``chunk``, a meter's slots are cut into chunks that overlap, so every
+    window starting in a chunk is complete there (``rows`` may come from
+    :func:`chunk_slots` with the same sizes).  A chunk's slots are collected once
+    and every window is a slice of them: a meter with a long history is spread over
+    several tasks instead of one, and no slot is gathered again for each of its
+    windows.  ``chunk=None`` builds all of a meter's windows in one task.
     """
-    step_us = SLOT_SECONDS * 1_000_000
     if chunk is None:
         ahead = _by_meter().rowsBetween(0, size - 1)
         out = _spread(rows).withColumn("feature_vector", F.collect_list(_vector()).over(ahead)).filter(F.size("feature_vector") == size)
         if require_contiguous:
             step = F.unix_micros("local_15min") - F.lag(F.unix_micros("local_15min")).over(_by_meter())
-            out = out.withColumn("_gap", (step != step_us).cast("int"))
+            out = out.withColumn("_gap", (step != SLOT_SECONDS * 1_000_000).cast("int"))
             out = out.withColumn("_gaps", F.sum("_gap").over(_by_meter().rowsBetween(1, size - 1)))
             out = out.filter(F.col("_gaps") == 0)
     else:
-        if chunk < size:
-            raise ValueError("chunk must hold at least one window")
-        prev = F.lag(F.unix_micros("local_15min")).over(_by_meter())
-        numbered = (_spread(rows)
-                    .withColumn("_rn", F.row_number().over(_by_meter()) - 1)
-                    .withColumn("_gap", ((F.unix_micros("local_15min") - prev) != step_us).cast("int")))
-        own = F.floor(F.col("_rn") / chunk)
-        overlap = (F.col("_rn") >= chunk) & (F.col("_rn") % chunk < size - 1)
-        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if require_contiguous:
-            numbered = numbered.withColumn("_gaps", F.sum("_gap").over(_by_meter()))
+        chunks = rows if "_chunk" in rows.columns else chunk_slots(rows, size, chunk)
         kept = ["local_15min", *_location(rows), *(["_gaps"] if require_contiguous else [])]
-        slot = F.struct("_rn", *kept, _vector().alias("_vector"))
-        parts = (numbered.select("dataid", F.explode(F.when(overlap, F.array(own, own - 1)).otherwise(F.array(own))).alias("_c"),
-                                 slot.alias("_slot"))
-                 .repartition(n, "dataid", "_c").groupBy("dataid", "_c").agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
+        slot = F.struct(*kept, _vector().alias("_vector"))
+        parts = (chunks.select("dataid", "_chunk", slot.alias("_slot"))
+                 .groupBy("dataid", "_chunk").agg(F.sort_array(F.collect_list("_slot")).alias("_slots"))
                  .filter(F.size("_slots") >= size))
         # one array per column, so that a window is a single slice
         columns = parts.select("dataid", *[F.col(f"_slots.{c}").alias(c) for c in (*kept, "_vector")])

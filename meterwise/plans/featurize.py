@@ -43,9 +43,13 @@ def readings_for(df: DataFrame, layout: str, meter_ids=None, meter_types=None) -
     raise ValueError(f"unknown reading layout {layout!r}")
 
 
-def slot_features(readings: DataFrame, holidays: DataFrame, profile) -> DataFrame:
-    """Slot totals with the nine features, without location."""
-    return enrich.feature_columns(slot_totals(readings), holidays, profile)
+def slot_features(readings: DataFrame, holidays: DataFrame, profile, chunked: bool = False) -> DataFrame:
+    """Slot totals with the nine features, without location.
+
+    With ``chunked`` they are dealt out for ``windows.sliding_windows``, before they
+    get their features: only meter, time and total are shuffled."""
+    slots = slot_totals(readings)
+    return enrich.feature_columns(win.chunk_slots(slots) if chunked else slots, holidays, profile)
 
 
 def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: DataFrame,
@@ -56,7 +60,7 @@ def windows_from_readings(readings: DataFrame, holidays: DataFrame, metadata: Da
     (every sliding window) or ``contiguous`` (sliding windows without gaps).
     """
     prof = resolve_profile(profile)
-    rows = slot_features(readings, holidays, prof).select("dataid", "local_15min", *FEATURES)
+    rows = slot_features(readings, holidays, prof, chunked=which in ("all", "contiguous"))
     if which == "latest":
         w = win.latest_windows(rows)
     elif which == "all":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwise.operators import enrich
 from meterwise.operators import windows as win
+from meterwise.operators.readings import interval_readings
 from meterwise.plans import featurize as fz
 from meterwise.profiles import FEATURES
 
@@ -132,3 +133,33 @@ def test_sliding_windows_collect_each_slot_once(spark):
     plan = win.sliding_windows(rows)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if line.strip(" :+-").startswith("Window ")]
     assert windows and not any("collect_list" in line for line in windows)
+
+
+def _odd_readings(spark):
+    """Made-up readings: one meter over several chunks with gaps, repeats and a NaN, one too short, and null keys."""
+    t0 = dt.datetime(2023, 6, 1)
+    rows = [("long", t0 + dt.timedelta(minutes=15 * i), 1.0 + i % 7) for i in range(4300) if i % 500]
+    rows += rows[:30] + [("long", t0 + dt.timedelta(minutes=15), float("nan")), ("short", t0, 1.0), (None, t0, 1.0), ("long", None, 1.0), ("long", t0, None)]
+    return interval_readings(spark.createDataFrame(rows, "dataid string, local_15min timestamp, grid double"))
+
+
+def test_windows_of_odd_readings(spark):
+    """Slots dealt out before they get their features give the windows of one task per meter."""
+    holidays = spark.createDataFrame([(dt.date(2023, 6, 2),)], "day_id date")
+    sites = spark.createDataFrame([("long", None, "TX"), ("long", None, "TX")], "dataid string, city string, state string")
+    readings = _odd_readings(spark)
+    want = win.sliding_windows(fz.slot_features(readings, holidays, "interval"), chunk=None)
+    for which, windows in (("all", 4195), ("contiguous", 3435)):
+        got = fz.windows_from_readings(readings, holidays, sites, which=which)
+        assert got.where("city IS NULL AND state = 'TX'").count() == got.count() == windows
+        assert got.select(want.columns).exceptAll(want).isEmpty()
+
+
+def test_sliding_windows_shuffle_totals_only(spark):
+    """Features follow from a slot's meter, time and total, so they are added after all shuffles."""
+    holidays = spark.createDataFrame([], "day_id date")
+    sites = spark.createDataFrame([], "dataid string, city string, state string")
+    windows = fz.windows_from_readings(_odd_readings(spark), holidays, sites, which="all")
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("RepartitionByExpression")
+    assert "weekofyear" in above and below and "weekofyear" not in below
